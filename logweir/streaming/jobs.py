@@ -269,7 +269,26 @@ def publish_positions(spark: SparkSession, job: JobSettings, batch: DataFrame, p
 
 
 def make_batch_function(spark: SparkSession, job: JobSettings, paths: JobPaths, processor: Processor,
-                        collapse: bool = False) -> Callable[[DataFrame, int], None]:
+                        collapse: bool = False, max_attempts: int = 1) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function of an application.
+
+    A processor error is retried up to ``max_attempts`` times within the same
+    micro-batch; every write is keyed by the micro-batch id, so a retry
+    replaces partial output of the failed attempt. Positions are published
+    only after processing succeeded.
+    """
+
+    def process(batch: DataFrame, write_id: str, batch_id: int) -> None:
+        decoded = decode_batch(batch, job.decoder, job.charset, collapse)
+        decoded.persist()
+        try:
+            bad = decoded.where(F.col("envelope_error").isNotNull()).withColumn("reason", F.col("envelope_error"))
+            write_quarantine(bad, paths.quarantine, write_id)
+            good = decoded.where(F.col("envelope_error").isNull())
+            processor(good, BatchContext(spark, job, paths, write_id, batch_id))
+        finally:
+            decoded.unpersist()
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = with_slot(batch, batch_id).select(*LOG_RECORDS_SCHEMA.fieldNames())
         if batch.isEmpty():
@@ -277,15 +296,13 @@ def make_batch_function(spark: SparkSession, job: JobSettings, paths: JobPaths,
         write_id = write_id_of(batch_id)
         batch.persist()
         try:
-            decoded = decode_batch(batch, job.decoder, job.charset, collapse)
-            decoded.persist()
-            try:
-                bad = decoded.where(F.col("envelope_error").isNotNull()).withColumn("reason", F.col("envelope_error"))
-                write_quarantine(bad, paths.quarantine, write_id)
-                good = decoded.where(F.col("envelope_error").isNull())
-                processor(good, BatchContext(spark, job, paths, write_id, batch_id))
-            finally:
-                decoded.unpersist()
+            for attempt in range(1, max(1, max_attempts) + 1):
+                try:
+                    process(batch, write_id, batch_id)
+                    break
+                except Exception:
+                    if attempt >= max_attempts:
+                        raise
             if job.mode == "direct":
                 publish_positions(spark, job, batch, paths, write_id)
         finally:
@@ -335,7 +352,7 @@ def prepare_stream(spark: SparkSession, job: JobSettings, log_path: str, commits
 
 def run_job(spark: SparkSession, job: JobSettings, log_path: str, commits: DataFrame | None, run_dir: str,
             processor: Processor | None = None, max_files_per_trigger: int | None = None,
-            last_slot: int | None = None, collapse: bool | None = None) -> JobRun:
+            last_slot: int | None = None, collapse: bool | None = None, max_attempts: int = 1) -> JobRun:
     """Runs one application over everything available and returns its run.
 
     Calling it again with the same ``run_dir`` resumes from the checkpoint and
@@ -346,6 +363,6 @@ def run_job(spark: SparkSession, job: JobSettings, log_path: str, commits: DataF
     if collapse is None:
         collapse = charsets.canonical_charset(job.charset) not in ("UTF-8", "ISO-8859-1")
     stream = prepare_stream(spark, job, log_path, commits, paths, max_files_per_trigger, last_slot)
-    run_until_caught_up(stream, make_batch_function(spark, job, paths, proc, collapse), paths.checkpoint,
-                        query_name=None)
+    on_batch = make_batch_function(spark, job, paths, proc, collapse, max_attempts)
+    run_until_caught_up(stream, on_batch, paths.checkpoint)
     return JobRun(job, paths, proc)
