@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logweir.session import ship_package
+
 REPLACEMENT_CHAR = "�"
 
 DEFAULT_CHARSET = "UTF-8"
@@ -75,7 +77,8 @@ def _charset_udf(charset: str):
         )
 
     decode_batch.__annotations__ = {"values": pa.Array, "return": pa.Array}
-    return F.arrow_udf("string")(decode_batch)
+    ship_package()
+    return F.arrow_udf("string")(decode_batch).asNondeterministic()
 
 
 def is_supported_charset(name: str | None) -> bool:
@@ -134,7 +137,8 @@ def _clean_udf(charset: str):
         return pa.array([None if v is None else check(v) for v in values.to_pylist()], pa.bool_())
 
     check_batch.__annotations__ = {"values": pa.Array, "return": pa.Array}
-    return F.arrow_udf("boolean")(check_batch)
+    ship_package()
+    return F.arrow_udf("boolean")(check_batch).asNondeterministic()
 
 
 def collapse_replacements(text: Column | str) -> Column:
@@ -164,6 +168,7 @@ _mixed_udf = None
 def decode_text_with_charset_column(body: Column, charset: Column) -> Column:
     """Decodes each row in the charset named by another column, in Python."""
     global _mixed_udf
+    ship_package()
     if _mixed_udf is None:
-        _mixed_udf = F.arrow_udf("string")(_decode_mixed)
+        _mixed_udf = F.arrow_udf("string")(_decode_mixed).asNondeterministic()
     return _mixed_udf(body, charset)

@@ -16,6 +16,9 @@ failing the task, so that callers can quarantine such rows.
 
 The parser is a small per-row helper that runs inside Arrow-batched UDFs on the
 executors; everything around it (filters, joins, aggregation) stays in Spark.
+The UDFs are marked non-deterministic so the optimizer never copies them into
+a pushed-down filter, which would parse every payload twice; filters on other
+columns are applied before decoding instead.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logweir.session import ship_package
+
 # Reasons a payload is not a well-formed envelope, in the order they can occur.
 REASON_NULL = "null"
 REASON_EMPTY = "empty"
@@ -179,14 +184,16 @@ def decode_event(value: Column | str) -> Column:
     and body are then null.
     """
     global _event_udf
+    ship_package()
     if _event_udf is None:
-        _event_udf = F.arrow_udf(EVENT_TYPE)(_decode_events_arrow)
+        _event_udf = F.arrow_udf(EVENT_TYPE)(_decode_events_arrow).asNondeterministic()
     return _event_udf(F.col(value) if isinstance(value, str) else value)
 
 
 def decode_body(value: Column | str) -> Column:
     """``struct<body binary, error string>``; cheaper when headers are not needed."""
     global _body_udf
+    ship_package()
     if _body_udf is None:
-        _body_udf = F.arrow_udf(BODY_TYPE)(_decode_bodies_arrow)
+        _body_udf = F.arrow_udf(BODY_TYPE)(_decode_bodies_arrow).asNondeterministic()
     return _body_udf(F.col(value) if isinstance(value, str) else value)

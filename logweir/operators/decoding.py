@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions import charsets
 from logweir.functions.envelope import decode_body, decode_event
+from logweir.operators.joins import spread_for_python
 
 # Topics whose values carry an event envelope, and the one carrying bare payloads.
 ENVELOPE_TOPICS = ("web.access", "search.query", "crm.student", "app.error")
@@ -41,7 +42,7 @@ def distinct_records(log: DataFrame, *extra: str) -> DataFrame:
 def with_event(df: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``headers``, ``body`` and ``envelope_error`` (null when well-formed)."""
     return (
-        df.withColumn("_event", decode_event(value))
+        spread_for_python(df).withColumn("_event", decode_event(value))
         .withColumn("headers", F.col("_event.headers"))
         .withColumn("body", F.col("_event.body"))
         .withColumn("envelope_error", F.col("_event.error"))
@@ -52,7 +53,7 @@ def with_event(df: DataFrame, value: str = "value") -> DataFrame:
 def with_body(df: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``body`` and ``envelope_error`` without building header maps."""
     return (
-        df.withColumn("_event", decode_body(value))
+        spread_for_python(df).withColumn("_event", decode_body(value))
         .withColumn("body", F.col("_event.body"))
         .withColumn("envelope_error", F.col("_event.error"))
         .drop("_event")

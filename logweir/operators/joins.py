@@ -19,3 +19,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Spreads rows over all cores before a Python stage when they sit in fewer partitions.
+
+    A Python UDF runs one worker per partition, and a table stored as a few large
+    row groups scans into a few partitions, leaving most cores idle. Inputs that
+    already span at least one partition per core, as any large table does, are
+    returned unchanged, so no shuffle is added where parallelism exists.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logweir.functions.envelope import decode_body
 from logweir.functions.slots import DEFAULT_CLOCK, SlotClock, seconds_between
 from logweir.operators.decoding import RAW_TOPICS
-from logweir.operators.joins import bounded_broadcast
+from logweir.operators.joins import bounded_broadcast, spread_for_python
 
 PARTITION_KEY = ["topic", "partition"]
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -134,7 +134,7 @@ def invalid_log_records(log: DataFrame, partitions: DataFrame, raw_topics=RAW_TO
     The envelope parse only sees rows that passed the earlier checks.
     """
     known = bounded_broadcast(partitions.select(*PARTITION_KEY).distinct().withColumn("_known", F.lit(True)))
-    checked = log.join(known, PARTITION_KEY, "left")
+    checked = spread_for_python(log.join(known, PARTITION_KEY, "left"))
     early = (
         F.when(F.col("_known").isNull(), F.lit("unknown_partition"))
         .when(F.col("value").isNull(), F.lit("null_value"))

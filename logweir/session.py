@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,3 +63,32 @@ def local_session(app_name: str = "logweir", cores: int | str = "*", shuffle_par
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+
+
+_shipped_to: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Makes this package importable by the Python workers of ``spark``'s application.
+
+    Arrow UDFs and row handlers defined here run in Python workers on the
+    executors; the package is zipped once per application into the shared
+    checkpoint folder and added with ``addPyFile``.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped_to:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_root(spark), "pyfiles", f"logweir-{uuid.uuid4().hex[:12]}.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _shipped_to.add(sc.applicationId)

@@ -262,7 +262,7 @@ def publish_positions(spark: SparkSession, job: JobSettings, batch: DataFrame, p
     history = off.position_history(all_ranges, job.commit_every, job.group_id)
     here = batch.select(F.col("batch_id").alias("commit_batch_id")).distinct()
     due = history.join(here, "commit_batch_id", "left_semi")
-    PositionStore(paths.positions).publish(due)
+    PositionStore(paths.positions).publish(due, write_id)
 
 
 # ---------------------------------------------------------------- running
