@@ -14,8 +14,9 @@ A repeated header key keeps its last value. Null, empty, truncated and
 negative-length payloads are malformed; the decoder reports why instead of
 failing the task, so that callers can quarantine such rows.
 
-The parser is a small per-row helper that runs inside Arrow-batched UDFs on the
-executors; everything around it (filters, joins, aggregation) stays in Spark.
+The UDFs parse whole Arrow batches with numpy (:mod:`logweir.functions.envelope_batch`)
+and fall back to the per-row parser below for batches that path does not take;
+everything around them (filters, joins, aggregation) stays in Spark.
 The UDFs are marked non-deterministic so the optimizer never copies them into
 a pushed-down filter, which would parse every payload twice; filters on other
 columns are applied before decoding instead.
@@ -28,6 +29,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logweir.functions.envelope_batch import parse_batch
 from logweir.session import ship_package
 
 # Reasons a payload is not a well-formed envelope, in the order they can occur.
@@ -122,6 +124,14 @@ def parse_envelope(buf: bytes | None, with_headers: bool = True) -> tuple[dict |
 
 
 def _decode_events_arrow(values: pa.Array) -> pa.Array:
+    parsed = parse_batch(values, True)
+    if parsed is not None:
+        headers_arr, body_arr, error_arr = parsed
+        return pa.StructArray.from_arrays([headers_arr, body_arr, error_arr], names=["headers", "body", "error"])
+    return _decode_events_rows(values)
+
+
+def _decode_events_rows(values: pa.Array) -> pa.Array:
     offsets = [0]
     keys: list = []
     items: list = []
@@ -156,6 +166,14 @@ def _decode_events_arrow(values: pa.Array) -> pa.Array:
 
 
 def _decode_bodies_arrow(values: pa.Array) -> pa.Array:
+    parsed = parse_batch(values, False)
+    if parsed is not None:
+        _, body_arr, error_arr = parsed
+        return pa.StructArray.from_arrays([body_arr, error_arr], names=["body", "error"])
+    return _decode_bodies_rows(values)
+
+
+def _decode_bodies_rows(values: pa.Array) -> pa.Array:
     bodies: list = []
     errors: list = []
     for raw in values.to_pylist():

@@ -213,7 +213,7 @@ def approx_distinct_per_batch(bodies: DataFrame, rsd: float = 0.01) -> DataFrame
     """Distinct bodies per slot and topic, estimated with HyperLogLog++ sketches."""
     return bodies.groupBy("batch_id", "topic").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(F.hex("body"), rsd).cast("double").alias("approx_distinct"),
+        F.approx_count_distinct("body", rsd).cast("double").alias("approx_distinct"),
     )
 
 

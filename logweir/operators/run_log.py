@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.slots import DEFAULT_CLOCK, SlotClock, seconds_between
+from logweir.operators.joins import bounded_broadcast
 
 ATTEMPT_KEY = ["app_name", "run_id", "batch_id", "attempt"]
 
@@ -47,7 +48,7 @@ def backlog_batches(attempts: DataFrame, settings: DataFrame, clock: SlotClock =
     duration = seconds_between(F.col("finished_at"), F.col("started_at"))
     delay = seconds_between(F.col("started_at"), clock.start(F.col("batch_id")))
     return (
-        a.join(F.broadcast(intervals), "app_name")
+        a.join(bounded_broadcast(intervals), "app_name")
         .select(*ATTEMPT_KEY, duration.alias("duration_s"), delay.alias("delay_s"), "batch_seconds")
         .where(F.col("duration_s") > F.col("batch_seconds"))
     )

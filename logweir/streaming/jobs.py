@@ -226,15 +226,18 @@ def start_positions(job: JobSettings, commits: DataFrame, log: DataFrame) -> Dat
 
     Topics the group has committed keep their usable stored positions (other
     partitions start at their beginning); topics never committed start at the
-    end of each partition holding records.
+    end of each partition holding records. The log is scanned only when some
+    topic was never committed.
     """
     topics = list(job.topics)
     mine = commits.where((F.col("group_id") == job.group_id) & F.col("topic").isin(topics))
     stored = off.valid_positions(mine).select("topic", "partition", "next_offset")
-    committed = mine.select("topic").distinct()
+    committed = {r.topic for r in mine.select("topic").distinct().collect()}  # at most the listed topics
+    fresh_topics = [t for t in topics if t not in committed]
+    if not fresh_topics:
+        return stored
     fresh = (
-        log.where(F.col("topic").isin(topics))
-        .join(committed, "topic", "left_anti")
+        log.where(F.col("topic").isin(fresh_topics))
         .groupBy("topic", "partition")
         .agg((F.max("offset") + 1).alias("next_offset"))
     )
