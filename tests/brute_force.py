@@ -205,3 +205,168 @@ def pv_job(data_dir, app="pv-counter", topic="web.access", charset="utf-8", last
             counts[(r["batch_id"], collapse(b.decode(charset, "replace")))] += 1
     view = cell_view([(b, m, n) for (b, m), n in counts.items()])
     return [(m, "cf", "pv", n, b, ORIGIN_MS + 10000 * b) for m, (n, b) in view.items()]
+
+
+def first_seen(data_dir):
+    best = {}
+    for r, m in messages(data_dir):
+        k = (r["batch_id"], r["partition"], r["offset"])
+        if m not in best or k < best[m]:
+            best[m] = k
+    return [(m, *k) for m, k in best.items()]
+
+
+def lifetime(data_dir):
+    agg = {}
+    for r, m in messages(data_dir):
+        total, batches = agg.get(m, (0, set()))
+        batches.add(r["batch_id"])
+        agg[m] = (total + 1, batches)
+    return [(m, t, len(b), min(b), max(b)) for m, (t, b) in agg.items()]
+
+
+def per_minute(data_dir, delay_s=600):
+    import datetime as dt
+
+    rows = messages(data_dir)
+    slot_max = {}
+    for r, _ in rows:
+        b = r["batch_id"]
+        if b not in slot_max or r["timestamp"] > slot_max[b]:
+            slot_max[b] = r["timestamp"]
+    marks = {}
+    running = None
+    for b in sorted(slot_max):
+        marks[b] = None if running is None else running - dt.timedelta(seconds=delay_s)
+        running = slot_max[b] if running is None else max(running, slot_max[b])
+    counts = collections.Counter()
+    for r, m in rows:
+        w = marks[r["batch_id"]]
+        if w is not None and r["timestamp"] < w:
+            continue
+        ts = r["timestamp"]
+        minute = ts.replace(second=0, microsecond=0)
+        counts[(minute, m)] += 1
+    return [(w, m, n) for (w, m), n in counts.items()]
+
+
+def process_batches(data_dir, topic="web.access"):
+    c = collections.Counter(r["batch_id"] for r in log(data_dir) if r["topic"] == topic)
+    return list(c.items())
+
+
+def invalid_log_records(data_dir):
+    known = {(p["topic"], p["partition"]) for p in table(data_dir, "topic_partitions")}
+    out = []
+    for r in log(data_dir):
+        v = r["value"]
+        if (r["topic"], r["partition"]) not in known:
+            check = "unknown_partition"
+        elif v is None:
+            check = "null_value"
+        elif len(v) == 0:
+            check = "empty_value"
+        elif r["timestamp_type"] == -1:
+            check = "no_timestamp"
+        elif r["topic"] != "raw.metrics" and decode(v)[2] is not None:
+            check = "bad_envelope"
+        else:
+            continue
+        out.append((r["topic"], r["partition"], r["offset"], r["batch_id"], check))
+    return out
+
+
+def replacement_char_counts(data_dir):
+    stats = {}
+    for (topic, _, _), r in distinct_records(log(data_dir), ENVELOPE_TOPICS).items():
+        _, body, reason = decode(r["value"])
+        if reason is not None:
+            continue
+        for cs in ("UTF-8", "GBK"):
+            n, bad, empty = stats.get((topic, cs), (0, 0, 0))
+            try:
+                body.decode(cs.lower(), "strict")
+                clean = True
+            except UnicodeDecodeError:
+                clean = False
+            stats[(topic, cs)] = (n + 1, bad + (not clean), empty + (len(body) == 0))
+    return [(t, cs, n, b, e) for (t, cs), (n, b, e) in stats.items()]
+
+
+def split_topics(text):
+    out = []
+    for item in text.split(","):
+        item = item.strip()
+        if item and item not in out:
+            out.append(item)
+    return out
+
+
+def decode_for_job(data_dir):
+    records = distinct_records(log(data_dir), {r["topic"] for r in log(data_dir)})
+    out = []
+    for s in table(data_dir, "job_settings"):
+        cs = (s["charset"] or "UTF-8").lower()
+        for topic in split_topics(s["topics"]):
+            for key, r in records.items():
+                if key[0] != topic:
+                    continue
+                if s["decoder"] == "raw":
+                    msg = utf8(r["value"])
+                    headers = {}
+                else:
+                    h, b, reason = decode(r["value"])
+                    msg = None if reason else b.decode(cs, "replace")
+                    headers = h if s["decoder"] == "event" else None
+                out.append((s["app_name"], *key, collapse(msg), headers))
+    return out
+
+
+def merge_cells(data_dir):
+    cells = {}
+    for c in table(data_dir, "cell_store"):
+        k = (c["row_key"], c["family"], c["qualifier"])
+        cand = (c["version_ms"], 0, c["value"], "store")
+        if k not in cells or cand[:2] > cells[k][:2]:
+            cells[k] = cand
+    for b, m, n in count_messages(data_dir):
+        k = (m, "cf", "pv")
+        cand = (ORIGIN_MS + 10000 * b, 1, n.to_bytes(8, "big", signed=True), "new")
+        if k not in cells or cand[:2] > cells[k][:2]:
+            cells[k] = cand
+    return [
+        (*k, v, int.from_bytes(val, "big", signed=True) if len(val) == 8 else None, src)
+        for k, (v, _, val, src) in cells.items()
+    ]
+
+
+def jdbc_rows_once(data_dir):
+    seen = {}
+    for r, m in messages(data_dir, "crm.student"):
+        stripped = m.rstrip("\t")
+        if "\t" in stripped:
+            f = stripped.split("\t")
+            seen[(r["topic"], r["partition"], r["offset"])] = (f[0], f[1])
+    return [(*k, *v) for k, v in seen.items()]
+
+
+def from_positions(data_dir, group, topic):
+    pos = positions(data_dir, group)
+    return [r for r in log(data_dir) if r["topic"] == topic and r["offset"] >= pos.get((topic, r["partition"]), 0)]
+
+
+def raw_lines(data_dir):
+    return [("process: " + collapse(utf8(r["value"])),)
+            for r in from_positions(data_dir, "raw-archiver", "raw.metrics") if r["value"] is not None]
+
+
+def student_job_rows(data_dir):
+    out = []
+    for r in from_positions(data_dir, "student-loader", "crm.student"):
+        _, b, reason = decode(r["value"])
+        if reason is None:
+            stripped = utf8(b).rstrip("\t")
+            if "\t" in stripped:
+                f = stripped.split("\t")
+                out.append((f[0], f[1]))
+    return out

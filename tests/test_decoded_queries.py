@@ -172,3 +172,58 @@ def test_message_pv_to_cells(spark, sf0001):
 def test_query_pv_to_cells(spark, sf0001):
     same(jobs.query_pv_to_cells(spark, sf0001),
          bf.pv_job(sf0001, "query-pv", "search.query", "gbk"), ["row_key"])
+
+
+def test_first_seen_messages(spark, sf0001):
+    same(streams.first_seen_messages(spark, sf0001), bf.first_seen(sf0001))
+
+
+def test_lifetime_message_counts(spark, sf0001):
+    same(streams.lifetime_message_counts(spark, sf0001), bf.lifetime(sf0001))
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_per_minute_message_counts(spark, name):
+    data_dir = os.path.join(data_root(), name)
+    same(streams.per_minute_message_counts(spark, data_dir), bf.per_minute(data_dir))
+
+
+def test_process_batches(spark, sf0001):
+    same(streams.process_batches(spark, sf0001), bf.process_batches(sf0001))
+
+
+@pytest.mark.parametrize("data_dir", dirs())
+def test_invalid_log_records(spark, data_dir):
+    from logweir.plans import log_health
+
+    same(log_health.invalid_log_records(spark, data_dir), bf.invalid_log_records(data_dir))
+
+
+@pytest.mark.parametrize("data_dir", dirs())
+def test_replacement_char_counts(spark, data_dir):
+    same(decoding.replacement_char_counts(spark, data_dir), bf.replacement_char_counts(data_dir))
+
+
+def test_decode_for_job(spark, sf0001):
+    same(decoding.decode_for_job(spark, sf0001), bf.decode_for_job(sf0001), ["message"])
+
+
+@pytest.mark.parametrize("data_dir", dirs())
+def test_merge_cells_into_store(spark, data_dir):
+    same(counting.merge_cells_into_store(spark, data_dir), bf.merge_cells(data_dir), ["row_key"])
+
+
+def test_idempotent_jdbc_rows(spark, sf001):
+    same(streams.idempotent_jdbc_rows(spark, sf001), bf.jdbc_rows_once(sf001))
+
+
+def test_raw_payloads_to_text(spark, sf0001):
+    same(jobs.raw_payloads_to_text(spark, sf0001), bf.raw_lines(sf0001), ["line"])
+
+
+def test_student_rows_to_jdbc(spark, sf0001):
+    same(jobs.student_rows_to_jdbc(spark, sf0001), bf.student_job_rows(sf0001))
+
+
+def test_echo_messages_to_text(spark, sf0001):
+    same(jobs.echo_messages_to_text(spark, sf0001), bf.echo_lines(sf0001), ["line"])
