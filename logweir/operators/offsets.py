@@ -223,7 +223,8 @@ def numbered_slots(ranges: DataFrame) -> DataFrame:
     return slots.withColumn("k", F.row_number().over(Window.orderBy("batch_id")) - 1)
 
 
-def position_history(ranges: DataFrame, commit_every: int, group_id: str) -> DataFrame:
+def position_history(ranges: DataFrame, commit_every: int, group_id: str,
+                     first_k: int = 0, base: DataFrame | None = None) -> DataFrame:
     """Every position published when committing after each ``commit_every``-th slot.
 
     ``ranges`` is :func:`batch_offset_ranges` of the consumed rows. Slots holding
@@ -232,13 +233,19 @@ def position_history(ranges: DataFrame, commit_every: int, group_id: str) -> Dat
     read so far is published at its largest ``until_offset`` up to that slot, so
     quiet partitions keep their value and positions never move back.
 
+    To continue from an earlier commit, pass the ranges after its slot with
+    ``first_k`` = the number of slots it covered and ``base`` = its positions
+    (``topic, partition, next_offset``); only the new commits are returned.
+
     Only equi-joins are used. The running maximum is a window per log partition
     over its commits, whose length is bounded by the number of slots, not by
     the number of records.
     """
     n = max(int(commit_every), 1)
-    slots = numbered_slots(ranges).withColumn("commit_no", F.floor(F.col("k") / n).cast("bigint"))
-    n_commits = slots.count() // n  # one scalar: how many commits the slots complete
+    slots = numbered_slots(ranges).withColumn("k", F.col("k") + F.lit(int(first_k)))
+    slots = slots.withColumn("commit_no", F.floor(F.col("k") / n).cast("bigint"))
+    n_commits = (int(first_k) + slots.count()) // n  # scalars: commits completed so far
+    first_new = int(first_k) // n
     commits = slots.where((F.col("k") + 1) % n == 0).select(
         "commit_no", F.col("batch_id").alias("commit_batch_id")
     )
@@ -248,6 +255,15 @@ def position_history(ranges: DataFrame, commit_every: int, group_id: str) -> Dat
         .groupBy(*PARTITION_KEY, "commit_no")
         .agg(F.max("until_offset").alias("until_offset"))
     )
+    if base is not None:
+        seed = base.select(*PARTITION_KEY, F.lit(first_new - 1).cast("bigint").alias("commit_no"),
+                           F.col("next_offset").alias("until_offset"))
+        per_commit = per_commit.unionByName(seed)
+    if n_commits <= first_new:
+        return per_commit.where(F.lit(False)).select(
+            F.lit(group_id).alias("group_id"), *PARTITION_KEY, "commit_no",
+            F.lit(None).cast("bigint").alias("commit_batch_id"), F.col("until_offset").alias("next_offset"),
+        )
     # Every commit from the partition's first one onward publishes it.
     spans = per_commit.groupBy(*PARTITION_KEY).agg(F.min("commit_no").alias("first_commit")).select(
         *PARTITION_KEY,
@@ -257,6 +273,7 @@ def position_history(ranges: DataFrame, commit_every: int, group_id: str) -> Dat
     return (
         spans.join(per_commit, [*PARTITION_KEY, "commit_no"], "left")
         .withColumn("next_offset", F.max("until_offset").over(w))
+        .where(F.col("commit_no") >= first_new)
         .join(commits, "commit_no")
         .select(
             F.lit(group_id).alias("group_id"),

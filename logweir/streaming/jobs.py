@@ -213,6 +213,15 @@ PROCESSORS: dict[str, Callable[[], Processor]] = {
 }
 
 
+RANGES_SCHEMA = (
+    "batch_id bigint, topic string, partition int, from_offset bigint, until_offset bigint, n_records bigint, "
+    "write_id string"
+)
+QUARANTINE_SCHEMA = (
+    "topic string, partition int, offset bigint, batch_id bigint, value binary, reason string, write_id string"
+)
+
+
 def write_quarantine(bad: DataFrame, path: str, write_id: str) -> None:
     cols = ["topic", "partition", "offset", "batch_id", "value", "reason"]
     write_partitioned(bad.select(*cols).withColumn("write_id", F.lit(write_id)), path, ["write_id"])
@@ -256,16 +265,34 @@ def persisted_start_positions(spark: SparkSession, job: JobSettings, commits: Da
 def publish_positions(spark: SparkSession, job: JobSettings, batch: DataFrame, paths: JobPaths, write_id: str) -> None:
     """Saves this micro-batch's ranges, then publishes the commits its slots complete.
 
-    Slot numbering and cadence are derived from the saved ranges, so they carry
-    over restarts; each commit covers every partition read so far.
+    Slot numbering and cadence are derived from saved state, so they carry over
+    restarts: the last published commit gives the slots already covered and
+    every partition's position, and only the ranges after its slot are
+    numbered again. Each commit covers every partition read so far.
     """
     ranges = off.batch_offset_ranges(batch).withColumn("write_id", F.lit(write_id))
     write_partitioned(ranges, paths.ranges, ["write_id"])
-    all_ranges = spark.read.parquet(paths.ranges).drop("write_id")
-    history = off.position_history(all_ranges, job.commit_every, job.group_id)
+    store = PositionStore(paths.positions)
+    all_ranges = spark.read.schema(RANGES_SCHEMA).parquet(paths.ranges).drop("write_id")
     here = batch.select(F.col("batch_id").alias("commit_batch_id")).distinct()
-    due = history.join(here, "commit_batch_id", "left_semi")
-    PositionStore(paths.positions).publish(due, write_id)
+    if store.exists():
+        history = store.history(spark).where(F.col("commit_batch_id") < F.lit(int(batch_first_slot(batch))))
+        last = history.agg(F.max("commit_no"), F.max("commit_batch_id")).first()
+    else:
+        history, last = None, (None, None)
+    if last[0] is None:
+        due = off.position_history(all_ranges, job.commit_every, job.group_id)
+    else:
+        last_no, last_slot = int(last[0]), int(last[1])
+        base = off.last_commit(history).select("topic", "partition", "next_offset")
+        tail = all_ranges.where(F.col("batch_id") > F.lit(last_slot))
+        first_k = (last_no + 1) * max(int(job.commit_every), 1)
+        due = off.position_history(tail, job.commit_every, job.group_id, first_k=first_k, base=base)
+    store.publish(due.join(here, "commit_batch_id", "left_semi"), write_id)
+
+
+def batch_first_slot(batch: DataFrame) -> int:
+    return batch.agg(F.min("batch_id")).first()[0]
 
 
 # ---------------------------------------------------------------- running
@@ -330,14 +357,14 @@ class JobRun:
         return PositionStore(self.paths.positions).history(spark)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.paths.quarantine)
+        return spark.read.schema(QUARANTINE_SCHEMA).parquet(self.paths.quarantine)
 
 
 def prepare_stream(spark: SparkSession, job: JobSettings, log_path: str, commits: DataFrame | None,
                    paths: JobPaths, max_files_per_trigger: int | None = None,
                    last_slot: int | None = None) -> DataFrame:
     """The application's input stream, starting from its positions in direct mode."""
-    stream = log_stream(spark, log_path, job.topics, max_files_per_trigger)
+    stream = log_stream(spark, log_path, job.topics, max_files_per_trigger=max_files_per_trigger)
     if last_slot is not None:
         stream = stream.where(F.col("batch_id") <= F.lit(int(last_slot)))
     if job.mode == "direct":

@@ -21,22 +21,32 @@ from logweir.sources.tables import LOG_RECORDS_SCHEMA
 KAFKA_EARLIEST = -2
 KAFKA_LATEST = -1
 
+# Input bytes per micro-batch when an archive backlog is drained. A micro-batch
+# is persisted while its processor, quarantine and ranges read it, so this
+# bounds what a cluster holds at once; it is still many task waves wide.
+DEFAULT_MAX_BYTES_PER_TRIGGER = 256 << 30
+
 
 def log_stream(
     spark: SparkSession,
     path: str,
     topics: Iterable[str] | str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = DEFAULT_MAX_BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Streams an archived log: a folder of Parquet files or one Parquet file.
 
     The declared log schema is used, so no file is sampled for inference, and
-    a folder landed by topic and slot (see :mod:`logweir.streaming.archive`) is
-    read with those folder names as columns. The topic filter prunes folders.
+    a folder landed by topic and slot (``archive_log_by_batch``) is read with
+    those folder names as columns; the topic filter prunes folders. Each
+    micro-batch takes at most ``max_files_per_trigger`` files or
+    ``max_bytes_per_trigger`` bytes (at least one file).
     """
     reader = spark.readStream.schema(LOG_RECORDS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     if os.path.isfile(path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
