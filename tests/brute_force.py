@@ -370,3 +370,25 @@ def student_job_rows(data_dir):
                 f = stripped.split("\t")
                 out.append((f[0], f[1]))
     return out
+
+
+def quarantine_summary(data_dir):
+    import datetime as dt
+
+    first = {}
+    for r in log(data_dir):
+        if r["topic"] not in ENVELOPE_TOPICS:
+            continue
+        k = (r["topic"], r["partition"], r["offset"])
+        if k not in first or r["batch_id"] < first[k]["batch_id"]:
+            first[k] = r
+    agg = {}
+    for (topic, _, _), r in first.items():
+        reason = decode(r["value"])[2]
+        if reason is None:
+            continue
+        ms = ORIGIN_MS + 10000 * r["batch_id"]
+        hour = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms // 3_600_000 * 3_600_000)
+        n, size = agg.get((topic, hour, reason), (0, 0))
+        agg[(topic, hour, reason)] = (n + 1, size + len(r["value"] or b""))
+    return [(*k, n, b) for k, (n, b) in agg.items()]

@@ -227,3 +227,10 @@ def test_student_rows_to_jdbc(spark, sf0001):
 
 def test_echo_messages_to_text(spark, sf0001):
     same(jobs.echo_messages_to_text(spark, sf0001), bf.echo_lines(sf0001), ["line"])
+
+
+@pytest.mark.parametrize("data_dir", dirs())
+def test_quarantine_summary(spark, data_dir):
+    from logweir.plans import monitoring
+
+    same(monitoring.quarantine_summary(spark, data_dir), bf.quarantine_summary(data_dir))
