@@ -64,9 +64,9 @@ def current_cells(cells: DataFrame, order: tuple[str, ...] = ("version_ms",), ke
     return newest.select(*CELL_KEY, *[F.col(f"_c.{c}").alias(c) for c in seen])
 
 
-def cell_view(cells: DataFrame) -> DataFrame:
-    """Current view of cells written from counts: pv decoded, slot carried."""
-    return current_cells(cells, order=("version_ms", "batch_id")).select(
+def decode_cells(newest: DataFrame) -> DataFrame:
+    """Newest cells written from counts, with pv decoded and the slot carried."""
+    return newest.select(
         *CELL_KEY,
         bytes_to_long("value").alias("pv"),
         "version_ms",
@@ -74,6 +74,11 @@ def cell_view(cells: DataFrame) -> DataFrame:
     )
 
 
+def cell_view(cells: DataFrame) -> DataFrame:
+    """Current view of cells written from counts: pv decoded, slot carried."""
+    return decode_cells(current_cells(cells, order=("version_ms", "batch_id")))
+
+
 def message_view(counts: DataFrame, clock: SlotClock = DEFAULT_CLOCK,
                  family: str = DEFAULT_FAMILY, qualifier: str = DEFAULT_QUALIFIER) -> DataFrame:
     """Per message, pv and slot of the last slot containing it, from counts."""

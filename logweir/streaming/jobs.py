@@ -35,6 +35,7 @@ from logweir.operators.joins import bounded_broadcast
 from logweir.operators.settings import JobSettings
 from logweir.sinks.cells import CellTable
 from logweir.sinks.positions import PositionStore
+from logweir.sinks import storage
 from logweir.sinks.relational import ParquetTable
 from logweir.sinks.tables import write_partitioned
 from logweir.sinks.text import TextFolders
@@ -111,11 +112,21 @@ def decode_batch(batch: DataFrame, decoder: str, charset: str | None, collapse:
 
 
 class CountToCells:
-    """Counts each whole message per slot and puts the counts as versioned cells."""
+    """Counts each whole message per slot and puts the counts as versioned cells.
+
+    Every ``snapshot_every``-th micro-batch also saves the current view, so
+    readers of a long-running table start from it.
+    """
+
+    def __init__(self, snapshot_every: int = 100):
+        self.snapshot_every = max(int(snapshot_every), 1)
 
     def __call__(self, good: DataFrame, ctx: BatchContext) -> None:
         counts = cnt.count_messages(good.select("batch_id", "message"))
-        CellTable(ctx.paths.cells).put(cnt.to_cells(counts), ctx.write_id)
+        table = CellTable(ctx.paths.cells)
+        table.put(cnt.to_cells(counts), ctx.write_id)
+        if (int(ctx.batch_id) + 1) % self.snapshot_every == 0:
+            table.snapshot(ctx.spark, ctx.write_id)
 
     @staticmethod
     def output(spark: SparkSession, paths: JobPaths) -> DataFrame:
@@ -257,9 +268,9 @@ def persisted_start_positions(spark: SparkSession, job: JobSettings, commits: Da
                               log: DataFrame, paths: JobPaths) -> DataFrame:
     """Start positions, saved before the stream first starts and reused on restart."""
     path = paths.start_positions
-    if not os.path.isdir(path):
+    if not storage.is_complete(spark, path):
         start_positions(job, commits, log).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema("topic string, partition int, next_offset bigint").parquet(path)
 
 
 def publish_positions(spark: SparkSession, job: JobSettings, batch: DataFrame, paths: JobPaths, write_id: str) -> None:
@@ -275,7 +286,7 @@ def publish_positions(spark: SparkSession, job: JobSettings, batch: DataFrame, p
     store = PositionStore(paths.positions)
     all_ranges = spark.read.schema(RANGES_SCHEMA).parquet(paths.ranges).drop("write_id")
     here = batch.select(F.col("batch_id").alias("commit_batch_id")).distinct()
-    if store.exists():
+    if store.exists(spark):
         history = store.history(spark).where(F.col("commit_batch_id") < F.lit(int(batch_first_slot(batch))))
         last = history.agg(F.max("commit_no"), F.max("commit_batch_id")).first()
     else:
@@ -359,6 +370,9 @@ class JobRun:
     def quarantine(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(QUARANTINE_SCHEMA).parquet(self.paths.quarantine)
 
+    def ranges(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(RANGES_SCHEMA).parquet(self.paths.ranges)
+
 
 def prepare_stream(spark: SparkSession, job: JobSettings, log_path: str, commits: DataFrame | None,
                    paths: JobPaths, max_files_per_trigger: int | None = None,

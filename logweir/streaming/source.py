@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.topics import parse_topic_list
+from logweir.sinks import storage
 from logweir.sources.tables import LOG_RECORDS_SCHEMA
 
 KAFKA_EARLIEST = -2
@@ -47,7 +48,7 @@ def log_stream(
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     elif max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
-    if os.path.isfile(path):
+    if storage.is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     df = reader.parquet(path)

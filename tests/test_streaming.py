@@ -213,3 +213,15 @@ def test_echo_markers_pair_up(spark):
     kinds = [r.kind for r in out]
     assert kinds.count("start") == kinds.count("end") == 2
     assert sorted(r.line for r in out if r.kind == "line")[0] == "process: line 0\nnext"
+
+
+def test_view_snapshots_do_not_change_the_view(spark, scratch):
+    slots = {s: [("t", 0, s * 3 + i, f"m{(s + i) % 4}") for i in range(3)] for s in range(6)}
+    write_archive(spark, os.path.join(scratch, "log"), slots)
+    plain = jobs.run_job(spark, count_job(mode="receiver"), os.path.join(scratch, "log"), None,
+                         os.path.join(scratch, "plain"), max_files_per_trigger=1)
+    snapped = jobs.run_job(spark, count_job(mode="receiver"), os.path.join(scratch, "log"), None,
+                           os.path.join(scratch, "snapped"), processor=jobs.CountToCells(snapshot_every=2),
+                           max_files_per_trigger=1)
+    assert os.path.isdir(os.path.join(scratch, "snapped", "cells_views"))
+    assert sorted(map(tuple, plain.output(spark).collect())) == sorted(map(tuple, snapped.output(spark).collect()))
