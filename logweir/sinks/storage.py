@@ -32,3 +32,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str):
+    """The Parquet table at ``path`` read with ``schema``; empty when nothing was written yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

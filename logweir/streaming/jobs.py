@@ -368,10 +368,10 @@ class JobRun:
         return PositionStore(self.paths.positions).history(spark)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(QUARANTINE_SCHEMA).parquet(self.paths.quarantine)
+        return storage.read_parquet(spark, self.paths.quarantine, QUARANTINE_SCHEMA)
 
     def ranges(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(RANGES_SCHEMA).parquet(self.paths.ranges)
+        return storage.read_parquet(spark, self.paths.ranges, RANGES_SCHEMA)
 
 
 def prepare_stream(spark: SparkSession, job: JobSettings, log_path: str, commits: DataFrame | None,
