@@ -21,15 +21,26 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
+# Inputs smaller than this (by the optimizer's estimate) are not worth a shuffle
+# before a Python stage.
+SPREAD_MIN_BYTES = 4 << 20
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for scans); no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_for_python(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     """Spreads rows over all cores before a Python stage when they sit in fewer partitions.
 
     A Python UDF runs one worker per partition, and a table stored as a few large
     row groups scans into a few partitions, leaving most cores idle. Inputs that
     already span at least one partition per core, as any large table does, are
-    returned unchanged, so no shuffle is added where parallelism exists.
+    returned unchanged, so no shuffle is added where parallelism exists; so are
+    inputs too small for the shuffle to pay off.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < cores and estimated_bytes(df) >= min_bytes:
         return df.repartition(cores)
     return df

@@ -287,7 +287,7 @@ def publish_positions(spark: SparkSession, job: JobSettings, batch: DataFrame, p
     all_ranges = spark.read.schema(RANGES_SCHEMA).parquet(paths.ranges).drop("write_id")
     here = batch.select(F.col("batch_id").alias("commit_batch_id")).distinct()
     if store.exists(spark):
-        history = store.history(spark).where(F.col("commit_batch_id") < F.lit(int(batch_first_slot(batch))))
+        history = store.history_before(spark, write_id)
         last = history.agg(F.max("commit_no"), F.max("commit_batch_id")).first()
     else:
         history, last = None, (None, None)
@@ -302,10 +302,6 @@ def publish_positions(spark: SparkSession, job: JobSettings, batch: DataFrame, p
     store.publish(due.join(here, "commit_batch_id", "left_semi"), write_id)
 
 
-def batch_first_slot(batch: DataFrame) -> int:
-    return batch.agg(F.min("batch_id")).first()[0]
-
-
 # ---------------------------------------------------------------- running
 
 
@@ -357,6 +353,15 @@ class JobRun:
     job: JobSettings
     paths: JobPaths
     processor: object
+    progress: list | None = None  # Spark's progress reports of the micro-batches run
+
+    def batch_seconds(self) -> list[float]:
+        """Wall time of each micro-batch that had input, from Spark's progress reports."""
+        return [
+            p["durationMs"]["triggerExecution"] / 1000.0
+            for p in (self.progress or [])
+            if p.get("numInputRows", 0) > 0
+        ]
 
     def output(self, spark: SparkSession) -> DataFrame:
         return self.processor.output(spark, self.paths)
@@ -408,5 +413,5 @@ def run_job(spark: SparkSession, job: JobSettings, log_path: str, commits: DataF
         collapse = charsets.canonical_charset(job.charset) not in ("UTF-8", "ISO-8859-1")
     stream = prepare_stream(spark, job, log_path, commits, paths, max_files_per_trigger, last_slot)
     on_batch = make_batch_function(spark, job, paths, proc, collapse, max_attempts)
-    run_until_caught_up(stream, on_batch, paths.checkpoint)
-    return JobRun(job, paths, proc)
+    query = run_until_caught_up(stream, on_batch, paths.checkpoint)
+    return JobRun(job, paths, proc, [p for p in query.recentProgress])

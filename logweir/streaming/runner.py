@@ -57,12 +57,13 @@ def start_stream(
 
 def run_until_caught_up(
     stream: DataFrame, on_batch: BatchFunction, checkpoint_location: str, query_name: str | None = None
-) -> None:
-    """Processes everything available, then returns; raises if a batch failed."""
+) -> StreamingQuery:
+    """Processes everything available, then returns the finished query; raises if a batch failed."""
     query = start_stream(stream, on_batch, checkpoint_location, None, query_name)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def process_batches(
