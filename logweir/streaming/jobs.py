@@ -42,7 +42,7 @@ from logweir.sinks.text import TextFolders
 from logweir.sources.tables import LOG_RECORDS_SCHEMA
 from logweir.streaming.rows import RowHandler, handle_rows
 from logweir.streaming.runner import run_until_caught_up
-from logweir.streaming.source import log_stream, with_slot
+from logweir.streaming.source import KafkaSource, kafka_starting_offsets, kafka_stream, log_stream, with_slot
 
 ECHO_PREFIX = "process: "
 # Lines the echo processor prints when it opens and closes a partition.
@@ -379,6 +379,34 @@ class JobRun:
         return storage.read_parquet(spark, self.paths.ranges, RANGES_SCHEMA)
 
 
+def prepare_kafka_stream(spark: SparkSession, job: JobSettings, source: KafkaSource, commits: DataFrame | None,
+                         partitions: DataFrame | None, paths: JobPaths) -> DataFrame:
+    """A live stream of the application's topics.
+
+    In direct mode the saved start positions become ``startingOffsets`` (Spark
+    uses them only for a new checkpoint; afterwards the checkpoint decides), and
+    topics the group never committed start at the latest offsets. Receiver
+    mode starts at the latest offsets. Slots are the micro-batch ids.
+    """
+    topics = list(job.topics)
+    starting = "latest"
+    if job.mode == "direct" and commits is not None:
+        mine = commits.where((F.col("group_id") == job.group_id) & F.col("topic").isin(topics))
+        committed = {r.topic for r in mine.select("topic").distinct().collect()}  # at most the listed topics
+        stored = off.valid_positions(mine).select("topic", "partition", "next_offset")
+        rows = [(r.topic, r.partition, r.next_offset) for r in stored.collect()]  # one row per partition
+        known = [] if partitions is None else [
+            (r.topic, r.partition)
+            for r in partitions.where(F.col("topic").isin(topics)).select("topic", "partition").collect()
+        ]
+        if committed:
+            fresh = [t for t in topics if t not in committed]
+            starting = kafka_starting_offsets(sorted(committed), rows, known, fresh)
+        spark.createDataFrame(rows, "topic string, partition int, next_offset bigint").write.mode(
+            "overwrite").parquet(paths.start_positions)
+    return kafka_stream(spark, source.bootstrap_servers, topics, starting, source.options)
+
+
 def prepare_stream(spark: SparkSession, job: JobSettings, log_path: str, commits: DataFrame | None,
                    paths: JobPaths, max_files_per_trigger: int | None = None,
                    last_slot: int | None = None) -> DataFrame:
@@ -399,19 +427,26 @@ def prepare_stream(spark: SparkSession, job: JobSettings, log_path: str, commits
     return stream
 
 
-def run_job(spark: SparkSession, job: JobSettings, log_path: str, commits: DataFrame | None, run_dir: str,
-            processor: Processor | None = None, max_files_per_trigger: int | None = None,
-            last_slot: int | None = None, collapse: bool | None = None, max_attempts: int = 1) -> JobRun:
+def run_job(spark: SparkSession, job: JobSettings, log_path: str | KafkaSource, commits: DataFrame | None,
+            run_dir: str, processor: Processor | None = None, max_files_per_trigger: int | None = None,
+            last_slot: int | None = None, collapse: bool | None = None, max_attempts: int = 1,
+            partitions: DataFrame | None = None) -> JobRun:
     """Runs one application over everything available and returns its run.
 
-    Calling it again with the same ``run_dir`` resumes from the checkpoint and
-    never re-applies finished micro-batches.
+    ``log_path`` is an archived log (folder or file) or a :class:`KafkaSource`;
+    ``partitions`` (the broker's topic partitions) lets a Kafka start read
+    unpositioned partitions of committed topics from their beginning. Calling
+    it again with the same ``run_dir`` resumes from the checkpoint and never
+    re-applies finished micro-batches.
     """
     paths = JobPaths(run_dir)
     proc = processor if processor is not None else PROCESSORS[job.processor]()
     if collapse is None:
         collapse = charsets.canonical_charset(job.charset) not in ("UTF-8", "ISO-8859-1")
-    stream = prepare_stream(spark, job, log_path, commits, paths, max_files_per_trigger, last_slot)
+    if isinstance(log_path, KafkaSource):
+        stream = prepare_kafka_stream(spark, job, log_path, commits, partitions, paths)
+    else:
+        stream = prepare_stream(spark, job, log_path, commits, paths, max_files_per_trigger, last_slot)
     on_batch = make_batch_function(spark, job, paths, proc, collapse, max_attempts)
     query = run_until_caught_up(stream, on_batch, paths.checkpoint)
     return JobRun(job, paths, proc, [p for p in query.recentProgress])

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +118,33 @@ def kafka_stream(
     )
 
 
+@dataclass(frozen=True)
+class KafkaSource:
+    """Where a job reads live records: brokers plus pass-through reader options."""
+
+    bootstrap_servers: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+
+def kafka_starting_offsets(committed: Iterable[str], positions: Iterable[tuple[str, int, int]],
+                           partitions: Iterable[tuple[str, int]], fresh: Iterable[str] = ()) -> str:
+    """``startingOffsets`` for a direct-mode start, naming every partition.
+
+    In ``committed`` topics a partition with a position starts there and one
+    without starts at its beginning; partitions of ``fresh`` topics (never
+    committed by the group) start at the latest offset. ``positions`` and
+    ``partitions`` have one entry per partition.
+    """
+    old, new = set(committed), set(fresh)
+    start = {(t, int(p)): int(o) for t, p, o in positions if t in old}
+    for t, p in partitions:
+        if t in old:
+            start.setdefault((t, int(p)), KAFKA_EARLIEST)
+        elif t in new:
+            start[(t, int(p))] = KAFKA_LATEST
+    return starting_offsets_json((t, p, o) for (t, p), o in sorted(start.items()))
+
+
 def with_slot(batch: DataFrame, batch_id: int) -> DataFrame:
     """Gives a micro-batch of a live stream its slot number as ``batch_id``."""
     if "batch_id" in batch.columns:

@@ -72,3 +72,17 @@ def test_merge_statement_binds_through_staging():
         "WHEN MATCHED THEN UPDATE SET name = s.name "
         "WHEN NOT MATCHED THEN INSERT (topic, offset, name) VALUES (s.topic, s.offset, s.name)"
     )
+
+
+def test_kafka_start_reads_unpositioned_partitions_from_beginning():
+    from logweir.streaming.source import kafka_starting_offsets
+
+    text = kafka_starting_offsets(["t"], [("t", 0, 40), ("u", 0, 9)], [("t", 0), ("t", 1), ("u", 0)])
+    assert json.loads(text) == {"t": {"0": 40, "1": -2}}
+
+
+def test_kafka_start_names_fresh_topics_at_latest():
+    from logweir.streaming.source import kafka_starting_offsets
+
+    text = kafka_starting_offsets(["t"], [("t", 0, 40)], [("t", 0), ("n", 0), ("n", 1)], fresh=["n"])
+    assert json.loads(text) == {"t": {"0": 40}, "n": {"0": -1, "1": -1}}
