@@ -225,3 +225,36 @@ def test_view_snapshots_do_not_change_the_view(spark, scratch):
                            max_files_per_trigger=1)
     assert os.path.isdir(os.path.join(scratch, "snapped", "cells_views"))
     assert sorted(map(tuple, plain.output(spark).collect())) == sorted(map(tuple, snapped.output(spark).collect()))
+
+
+class FailOnce:
+    """Counts like the real processor but raises in its first run, after a partial write."""
+
+    def __init__(self, marker):
+        self.inner = jobs.CountToCells()
+        self.marker = marker
+
+    def __call__(self, good, ctx):
+        if not os.path.exists(self.marker):
+            open(self.marker, "w").close()
+            self.inner(good.limit(1), ctx)
+            raise RuntimeError("processor failed")
+        self.inner(good, ctx)
+
+    def output(self, spark, paths):
+        return self.inner.output(spark, paths)
+
+
+def test_failed_batch_publishes_nothing_and_replays(spark, scratch):
+    slots = {s: [("t", 0, s * 2, "a"), ("t", 0, s * 2 + 1, f"b{s}")] for s in range(4)}
+    log = os.path.join(scratch, "log")
+    write_archive(spark, log, slots)
+    run_dir = os.path.join(scratch, "run")
+    failing = FailOnce(os.path.join(scratch, "failed-once"))
+    with pytest.raises(Exception):
+        jobs.run_job(spark, count_job(commit_every=1), log, from_start(spark), run_dir, processor=failing)
+    assert jobs.JobRun(count_job(), jobs.JobPaths(run_dir), failing).position_history(spark).count() == 0
+    run = jobs.run_job(spark, count_job(commit_every=1), log, from_start(spark), run_dir, processor=failing)
+    clean = jobs.run_job(spark, count_job(commit_every=1), log, from_start(spark), os.path.join(scratch, "clean"))
+    assert sorted(map(tuple, run.output(spark).collect())) == sorted(map(tuple, clean.output(spark).collect()))
+    assert sorted(map(tuple, run.positions(spark).collect())) == sorted(map(tuple, clean.positions(spark).collect()))
