@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.cells import bytes_to_long, long_to_bytes
 from logweir.functions.slots import DEFAULT_CLOCK, SlotClock
+from logweir.operators.ordering import running_sum
 from logweir.session import cut_lineage
 
 CELL_KEY = ["row_key", "family", "qualifier"]
@@ -169,8 +170,8 @@ def view_by_batch(counts: DataFrame) -> DataFrame:
 
     Each (message, slot) count contributes the change it makes to the total;
     the per-slot changes are then summed cumulatively. The per-message window
-    spans the slots a message appears in, and the final running sum spans one
-    row per slot, so neither grows with the record volume.
+    spans the slots a message appears in, and the running sums over slots are
+    computed per bucket of slots, so neither grows with the record volume.
     """
     w = Window.partitionBy("message").orderBy("batch_id")
     changes = counts.select(
@@ -183,11 +184,11 @@ def view_by_batch(counts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_updated"),
         F.sum("is_new").alias("n_new"),
     )
-    run = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return per_batch.select(
+    totals = running_sum(running_sum(per_batch, "batch_id", "n_new", "n_cells"), "batch_id", "delta", "sum_pv")
+    return totals.select(
         "batch_id",
-        F.sum("n_new").over(run).cast("bigint").alias("n_cells"),
-        F.sum("delta").over(run).cast("bigint").alias("sum_pv"),
+        F.col("n_cells").cast("bigint"),
+        F.col("sum_pv").cast("bigint"),
         F.col("n_updated").cast("bigint"),
         F.col("n_new").cast("bigint"),
     )

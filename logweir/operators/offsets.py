@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logweir.functions.positions import parse_position
 from logweir.functions.topics import split_topic_list
 from logweir.operators.joins import bounded_broadcast
+from logweir.operators.ordering import dense_rank_from_zero
 
 PARTITION_KEY = ["topic", "partition"]
 POSITION_KEY = ["group_id", "topic", "partition"]
@@ -216,11 +217,10 @@ def unpositioned_partitions(settings: DataFrame, commits: DataFrame, partitions:
 def numbered_slots(ranges: DataFrame) -> DataFrame:
     """Slots holding rows, numbered 0, 1, ... in ascending order.
 
-    One row per slot, so the ordering window runs over a table the size of the
-    slot count, never over the records.
+    Ranks come from windows per bucket of slots plus per-bucket counts, so no
+    task orders all slots.
     """
-    slots = ranges.select("batch_id").distinct()
-    return slots.withColumn("k", F.row_number().over(Window.orderBy("batch_id")) - 1)
+    return dense_rank_from_zero(ranges.select("batch_id").distinct(), "batch_id")
 
 
 def position_history(ranges: DataFrame, commit_every: int, group_id: str,
