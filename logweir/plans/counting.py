@@ -54,8 +54,16 @@ def cell_store_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return cnt.store_current_view(tables.cell_store(spark, data_dir))
 
 
-def merge_cells_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cnt.merge_cells(tables.cell_store(spark, data_dir), to_cells(spark, data_dir))
+def merge_cells_into_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Appends this run's count cells as new versions and reports the merged current view.
+
+    The existing store is read, never rewritten; the new versions go to a cell
+    table as one write, so running the load again replaces that write instead
+    of adding a second copy.
+    """
+    appended = CellTable(output or os.path.join(new_run_dir(spark, "merge_cells_into_store"), "cells"))
+    appended.put(to_cells(spark, data_dir), "run")
+    return cnt.merge_cells(tables.cell_store(spark, data_dir), appended.read(spark))
 
 
 def wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
