@@ -165,13 +165,17 @@ def test_echo_messages(spark, sf001):
     same(streams.echo_messages(spark, sf001), bf.echo_lines(sf001), ["line"])
 
 
-def test_message_pv_to_cells(spark, sf0001):
-    same(jobs.message_pv_to_cells(spark, sf0001), bf.pv_job(sf0001), ["row_key"])
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_message_pv_to_cells(spark, name):
+    data_dir = os.path.join(data_root(), name)
+    same(jobs.message_pv_to_cells(spark, data_dir), bf.pv_job(data_dir), ["row_key"])
 
 
-def test_query_pv_to_cells(spark, sf0001):
-    same(jobs.query_pv_to_cells(spark, sf0001),
-         bf.pv_job(sf0001, "query-pv", "search.query", "gbk"), ["row_key"])
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_query_pv_to_cells(spark, name):
+    data_dir = os.path.join(data_root(), name)
+    same(jobs.query_pv_to_cells(spark, data_dir),
+         bf.pv_job(data_dir, "query-pv", "search.query", "gbk"), ["row_key"])
 
 
 def test_first_seen_messages(spark, sf0001):
