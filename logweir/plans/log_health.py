@@ -125,14 +125,15 @@ FROM log_records GROUP BY topic, "partition", "offset" HAVING count(*) > 1
 
 DEDUPE_LOG_SQL = """
 SELECT DISTINCT ON (topic, "partition", "offset")
-       key, value, topic, "partition", "offset", "timestamp", timestamp_type, batch_id
+       key, value, topic, "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp", timestamp_type,
+       batch_id
 FROM log_records ORDER BY topic, "partition", "offset", batch_id
 """
 
 LATE_RECORDS_SQL = """
 WITH d AS (SELECT DISTINCT topic, "partition", "offset", batch_id, "timestamp", timestamp_type FROM log_records),
 s AS (SELECT *, (1709510400000000 + batch_id * 10000000 - epoch_us("timestamp")) / 1e6 AS lag_s FROM d)
-SELECT topic, "partition", "offset", batch_id, "timestamp",
+SELECT topic, "partition", "offset", batch_id, CAST("timestamp" AS TIMESTAMP) AS "timestamp",
        CASE WHEN timestamp_type = -1 THEN NULL ELSE lag_s END AS lateness_s,
        CASE WHEN timestamp_type = -1 THEN 'missing' ELSE 'late' END AS state
 FROM s WHERE timestamp_type = -1 OR lag_s > 60
@@ -141,8 +142,8 @@ FROM s WHERE timestamp_type = -1 OR lag_s > 60
 PARTITION_OFFSET_BOUNDS_SQL = """
 SELECT tp.topic, tp."partition", min(l."offset") AS first_offset, max(l."offset") + 1 AS end_offset,
        count(DISTINCT l."offset") AS n_records, count(l."offset") AS n_deliveries,
-       min(CASE WHEN l.timestamp_type <> -1 THEN l."timestamp" END) AS first_ts,
-       max(CASE WHEN l.timestamp_type <> -1 THEN l."timestamp" END) AS last_ts
+       CAST(min(CASE WHEN l.timestamp_type <> -1 THEN l."timestamp" END) AS TIMESTAMP) AS first_ts,
+       CAST(max(CASE WHEN l.timestamp_type <> -1 THEN l."timestamp" END) AS TIMESTAMP) AS last_ts
 FROM topic_partitions tp LEFT JOIN log_records l ON l.topic = tp.topic AND l."partition" = tp."partition"
 GROUP BY tp.topic, tp."partition"
 """
@@ -196,7 +197,7 @@ WHERE d.duration_s > s.batch_seconds
 RESTART_POINTS_SQL = """
 WITH a AS (SELECT DISTINCT * FROM batch_attempts),
 r AS (SELECT app_name, run_id, min(batch_id) AS first_batch_id, max(batch_id) AS last_batch_id,
-             min(started_at) AS started_at, bool_or(finished_at IS NULL) AS died
+             CAST(min(started_at) AS TIMESTAMP) AS started_at, bool_or(finished_at IS NULL) AS died
       FROM a GROUP BY app_name, run_id)
 SELECT r.*, CASE WHEN EXISTS (SELECT 1 FROM a WHERE a.app_name = r.app_name AND a.run_id = r.run_id - 1
                               AND a.batch_id = r.first_batch_id) THEN r.first_batch_id END AS replayed_batch_id

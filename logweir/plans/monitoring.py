@@ -87,7 +87,7 @@ WITH latest AS (
 ), archive AS (
   SELECT 1709510400000000 + 10000000 * (max(batch_id) + 1) AS end_us FROM log_records
 )
-SELECT group_id, topic, "partition", committed_at, znode_version,
+SELECT group_id, topic, "partition", CAST(committed_at AS TIMESTAMP) AS committed_at, znode_version,
        coalesce(regexp_full_match(regexp_replace(next_offset, '^\s+|\s+$', '', 'g'), '[0-9]+')
                 AND TRY_CAST(regexp_replace(next_offset, '^\s+|\s+$', '', 'g') AS BIGINT) IS NOT NULL, false) AS valid,
        (archive.end_us - epoch_us(committed_at)) / 1e6 AS staleness_s

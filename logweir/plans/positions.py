@@ -148,7 +148,7 @@ FROM log_records GROUP BY batch_id, topic, "partition"
 
 CURRENT_POSITIONS_SQL = "WITH" + _CURRENT_POSITIONS_CTE + """
 SELECT group_id, topic, "partition", raw_text, pos AS next_offset, pos IS NOT NULL AS valid,
-       committed_at, znode_version
+       CAST(committed_at AS TIMESTAMP) AS committed_at, znode_version
 FROM pos
 """
 
