@@ -40,6 +40,8 @@ def spread_for_python(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataF
     returned unchanged, so no shuffle is added where parallelism exists; so are
     inputs too small for the shuffle to pay off.
     """
+    if df.isStreaming:
+        return df  # a stream's partitions are known per micro-batch only
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores and estimated_bytes(df) >= min_bytes:
         return df.repartition(cores)

@@ -258,3 +258,44 @@ def test_failed_batch_publishes_nothing_and_replays(spark, scratch):
     clean = jobs.run_job(spark, count_job(commit_every=1), log, from_start(spark), os.path.join(scratch, "clean"))
     assert sorted(map(tuple, run.output(spark).collect())) == sorted(map(tuple, clean.output(spark).collect()))
     assert sorted(map(tuple, run.positions(spark).collect())) == sorted(map(tuple, clean.positions(spark).collect()))
+
+
+def test_live_windows_match_per_slot_watermarks(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from logweir.operators import decoding as dec
+    from logweir.streaming import stateful
+
+    minute = dt.timedelta(minutes=1)
+    # Slot 0 has an early record; slot 2 arrives 30 minutes later, so slot 3's late row is dropped.
+    slots = {
+        0: [("t", 0, 0, "a", T0), ("t", 0, 1, "b", T0 + 2 * minute)],
+        1: [("t", 0, 2, "a", T0 + 3 * minute)],
+        2: [("t", 0, 3, "c", T0 + 30 * minute)],
+        3: [("t", 0, 4, "a", T0 + 5 * minute), ("t", 0, 5, "a", T0 + 25 * minute)],
+    }
+    folder = os.path.join(scratch, "log")
+    for i, (slot, rows) in enumerate(sorted(slots.items())):
+        data = [(None, envelope(m.encode()), t, p, o, ts, 0, slot) for t, p, o, m, ts in rows]
+        path = os.path.join(folder, f"batch_id={slot}")
+        spark.createDataFrame(data, LOG_RECORDS_SCHEMA).drop("batch_id").coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (time.time(), 1_700_000_000 + i))
+    stream = log_stream(spark, folder, max_files_per_trigger=1)
+    msgs = dec.with_message(stream).where(F.col("envelope_error").isNull()).select("timestamp", "message")
+    out = os.path.join(scratch, "windows")
+
+    def keep(batch, batch_id):
+        stateful.save_partial(batch, out, f"{batch_id:010d}")
+
+    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    try:
+        query = (stateful.live_window_counts(msgs).writeStream.outputMode("update").foreachBatch(keep)
+                 .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.streaming.statefulOperator.allowMultiple")
+    latest = stateful.read_partials(spark, out).groupBy("window_start", "message").agg(F.max("pv").alias("pv"))
+    got = sorted((r.window_start, r.message, r.pv) for r in latest.collect())
+    assert got == [(T0, "a", 1), (T0 + 2 * minute, "b", 1), (T0 + 3 * minute, "a", 1),
+                   (T0 + 25 * minute, "a", 1), (T0 + 30 * minute, "c", 1)]
