@@ -299,3 +299,31 @@ def test_live_windows_match_per_slot_watermarks(spark, scratch):
     got = sorted((r.window_start, r.message, r.pv) for r in latest.collect())
     assert got == [(T0, "a", 1), (T0 + 2 * minute, "b", 1), (T0 + 3 * minute, "a", 1),
                    (T0 + 25 * minute, "a", 1), (T0 + 30 * minute, "c", 1)]
+
+
+def test_live_first_seen_matches_table_version(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from logweir.operators import counting as cnt
+    from logweir.operators import decoding as dec
+    from logweir.streaming import stateful
+
+    slots = {0: [("t", 1, 0, "a"), ("t", 0, 7, "a"), ("t", 0, 8, "b")],
+             2: [("t", 0, 9, "c"), ("t", 1, 1, "b")],
+             5: [("t", 0, 10, "a"), ("t", 1, 2, "d")]}
+    write_archive(spark, os.path.join(scratch, "log"), slots)
+    stream = log_stream(spark, os.path.join(scratch, "log"), max_files_per_trigger=1)
+    msgs = dec.with_message(stream).where(F.col("envelope_error").isNull()).select(
+        "message", "batch_id", "partition", "offset")
+    out = os.path.join(scratch, "first")
+
+    def keep(batch, batch_id):
+        stateful.save_partial(batch, out, f"{batch_id:010d}")
+
+    query = (stateful.live_first_seen(msgs).writeStream.outputMode("update").foreachBatch(keep)
+             .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = sorted(map(tuple, stateful.first_seen_view(stateful.read_partials(spark, out)).collect()))
+    table = dec.with_message(spark.read.schema(LOG_RECORDS_SCHEMA).parquet(os.path.join(scratch, "log")))
+    expected = sorted(map(tuple, cnt.first_seen(table).collect()))
+    assert got == expected == [("a", 0, 0, 7), ("b", 0, 0, 8), ("c", 2, 0, 9), ("d", 5, 1, 2)]
