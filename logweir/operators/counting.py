@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.cells import bytes_to_long, long_to_bytes
 from logweir.functions.slots import DEFAULT_CLOCK, SlotClock
-from logweir.operators.ordering import running_sum
+from logweir.operators.ordering import running_sums
 from logweir.session import cut_lineage
 
 CELL_KEY = ["row_key", "family", "qualifier"]
@@ -184,7 +184,9 @@ def view_by_batch(counts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_updated"),
         F.sum("is_new").alias("n_new"),
     )
-    totals = running_sum(running_sum(per_batch, "batch_id", "n_new", "n_cells"), "batch_id", "delta", "sum_pv")
+    # One row per slot, read twice below: checkpoint it rather than decode twice.
+    per_batch = cut_lineage(per_batch)
+    totals = running_sums(per_batch, "batch_id", {"n_new": "n_cells", "delta": "sum_pv"})
     return totals.select(
         "batch_id",
         F.col("n_cells").cast("bigint"),

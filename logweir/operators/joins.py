@@ -14,8 +14,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
     The check runs a bounded count (``limit(max_rows + 1)``), so a side that
     turns out large falls back to a shuffled join instead of exhausting memory.
-    Use it for sides whose size follows configuration (groups, partitions,
-    slots, applications) rather than the data volume.
+    Use it for sides that are cheap to compute and whose size follows
+    configuration (groups, partitions, applications). A small side derived
+    from the log is better joined plainly: adaptive execution measures it and
+    broadcasts it without computing it twice.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -175,13 +175,14 @@ def key_skew_report(log: DataFrame) -> DataFrame:
     """How record keys spread over each topic; the null key is its own group.
 
     Per-key counts come from partial aggregation; the per-topic totals are a
-    table with one row per topic, joined back by topic.
+    table with one row per topic, joined back by topic (adaptive execution
+    broadcasts it after measuring it).
     """
     per_key = log.groupBy("topic", "key").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_distinct("partition").alias("n_partitions"),
     )
-    totals = bounded_broadcast(log.groupBy("topic").agg(F.count(F.lit(1)).alias("_total")))
+    totals = log.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
     return per_key.join(totals, "topic").select(
         "topic",
         F.make_valid_utf8(F.col("key").cast("string")).alias("key_text"),
