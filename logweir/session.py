@@ -68,12 +68,22 @@ def local_session(app_name: str = "logweir", cores: int | str = "*", shuffle_par
 _shipped_to: set[str] = set()
 
 
+def _local_path(root: str) -> str | None:
+    """``root`` as a local path, or None when it names another filesystem."""
+    for prefix in ("file://", "file:"):
+        if root.startswith(prefix):
+            return root[len(prefix):]
+    return None if "://" in root else root
+
+
 def ship_package(spark: SparkSession | None = None) -> None:
     """Makes this package importable by the Python workers of ``spark``'s application.
 
     Arrow UDFs and row handlers defined here run in Python workers on the
-    executors; the package is zipped once per application into the shared
-    checkpoint folder and added with ``addPyFile``.
+    executors. The package is zipped once per application and added with
+    ``addPyFile``, which copies it to every executor. The zip is kept under a
+    local checkpoint folder, or on the driver's disk when checkpoints live on
+    a distributed filesystem; executors never read that folder themselves.
     """
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
@@ -82,13 +92,15 @@ def ship_package(spark: SparkSession | None = None) -> None:
     if sc.applicationId in _shipped_to:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_root(spark), "pyfiles", f"logweir-{uuid.uuid4().hex[:12]}.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    local_root = _local_path(checkpoint_root(spark))
+    folder = os.path.join(local_root, "pyfiles") if local_root else tempfile.mkdtemp(prefix="logweir-pyfiles-")
+    target = os.path.join(folder, f"logweir-{uuid.uuid4().hex[:12]}.zip")
+    os.makedirs(folder, exist_ok=True)
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
+        for parent, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
+                    full = os.path.join(parent, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(target)
     _shipped_to.add(sc.applicationId)
