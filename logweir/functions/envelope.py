@@ -191,27 +191,85 @@ def _decode_bodies_rows(values: pa.Array) -> pa.Array:
     )
 
 
+# Avro schema of the envelope, for Spark's own Avro reader where it is installed.
+ENVELOPE_AVRO_SCHEMA = (
+    '{"type": "record", "name": "Event", "fields": ['
+    '{"name": "headers", "type": {"type": "map", "values": "string"}}, {"name": "body", "type": "bytes"}]}'
+)
+
 _event_udf = None
 _body_udf = None
+_jvm_avro: dict[str, bool] = {}
 
 
-def decode_event(value: Column | str) -> Column:
-    """``struct<headers map<string,string>, body binary, error string>``.
+def jvm_avro_available() -> bool:
+    """Whether Spark's Avro connector can decode here; probed once per application."""
+    from pyspark.sql import SparkSession
 
-    ``error`` is null for a well-formed envelope, else the reason code; headers
-    and body are then null.
-    """
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    app = spark.sparkContext.applicationId
+    if app not in _jvm_avro:
+        try:
+            from pyspark.sql.avro.functions import from_avro
+
+            probe = spark.createDataFrame([(bytes.fromhex("00046869"),)], "v binary")
+            row = probe.select(from_avro("v", ENVELOPE_AVRO_SCHEMA, {"mode": "PERMISSIVE"}).alias("e")).first()
+            _jvm_avro[app] = row.e is not None and bytes(row.e.body) == b"hi"
+        except Exception:
+            _jvm_avro[app] = False
+    return _jvm_avro[app]
+
+
+def _python_event(col: Column) -> Column:
     global _event_udf
     ship_package()
     if _event_udf is None:
         _event_udf = F.arrow_udf(EVENT_TYPE)(_decode_events_arrow).asNondeterministic()
-    return _event_udf(F.col(value) if isinstance(value, str) else value)
+    return _event_udf(col)
 
 
-def decode_body(value: Column | str) -> Column:
-    """``struct<body binary, error string>``; cheaper when headers are not needed."""
+def _python_body(col: Column) -> Column:
     global _body_udf
     ship_package()
     if _body_udf is None:
         _body_udf = F.arrow_udf(BODY_TYPE)(_decode_bodies_arrow).asNondeterministic()
-    return _body_udf(F.col(value) if isinstance(value, str) else value)
+    return _body_udf(col)
+
+
+def _spark_avro(col: Column) -> Column:
+    from pyspark.sql.avro.functions import from_avro
+
+    return from_avro(col, ENVELOPE_AVRO_SCHEMA, {"mode": "PERMISSIVE"})
+
+
+def _with_jvm_first(col: Column, fields: list[str], python, jvm_decode=_spark_avro) -> Column:
+    """Decodes in the JVM; only rows Spark's Avro reader rejects (malformed, or a
+    repeated header key) reach the Python parser, which gives reasons and the
+    last value of a repeated key."""
+    jvm = jvm_decode(col)
+    rest = python(F.when(jvm.isNull(), col))
+    ok = jvm.isNotNull()
+    parts = [F.when(ok, jvm.getField(f)).otherwise(rest.getField(f)).alias(f) for f in fields]
+    return F.struct(*parts, F.when(ok, F.lit(None).cast("string")).otherwise(rest.getField("error")).alias("error"))
+
+
+def decode_event(value: Column | str) -> Column:
+    """``struct<headers map<string,string>, body binary, error string>``.
+
+    ``error`` is null for a well-formed envelope, else the reason code; headers
+    and body are then null.
+    """
+    col = F.col(value) if isinstance(value, str) else value
+    if jvm_avro_available():
+        return _with_jvm_first(col, ["headers", "body"], _python_event)
+    return _python_event(col)
+
+
+def decode_body(value: Column | str) -> Column:
+    """``struct<body binary, error string>``; cheaper when headers are not needed."""
+    col = F.col(value) if isinstance(value, str) else value
+    if jvm_avro_available():
+        return _with_jvm_first(col, ["body"], _python_body)
+    return _python_body(col)

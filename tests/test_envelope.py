@@ -75,3 +75,20 @@ def test_body_only_decoder_agrees(spark):
     b = df.select(decode_event("value").alias("e")).select("e.body", "e.error").collect()
     assert a == b
     assert df.select(F.lit(1)).count() == len(rows)
+
+
+def test_jvm_first_merge_sends_rejected_rows_to_python(spark):
+    from logweir.functions.envelope import _python_event, _with_jvm_first
+
+    def stand_in(col):
+        # Accepts well-formed envelopes with at most one header, as a strict reader might.
+        parsed = _python_event(col)
+        return F.when(parsed.getField("error").isNull() & (F.size(parsed.getField("headers")) <= 1),
+                      F.struct(parsed.getField("headers").alias("headers"), parsed.getField("body").alias("body")))
+
+    rows = [(bytes.fromhex(h),) for h, _, _ in GOOD] + [(bytes.fromhex("000a6869"),), (None,)]
+    df = spark.createDataFrame(rows, "value binary")
+    merged = df.select(_with_jvm_first(F.col("value"), ["headers", "body"], _python_event, stand_in).alias("e"))
+    got = [(r.e.headers, None if r.e.body is None else bytes(r.e.body), r.e.error) for r in merged.collect()]
+    expected = [(h, b, None) for _, h, b in GOOD] + [(None, None, "truncated"), (None, None, "null")]
+    assert got == expected
