@@ -178,12 +178,16 @@ def test_query_pv_to_cells(spark, name):
          bf.pv_job(data_dir, "query-pv", "search.query", "gbk"), ["row_key"])
 
 
-def test_first_seen_messages(spark, sf0001):
-    same(streams.first_seen_messages(spark, sf0001), bf.first_seen(sf0001))
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_first_seen_messages(spark, name):
+    data_dir = os.path.join(data_root(), name)
+    same(streams.first_seen_messages(spark, data_dir), bf.first_seen(data_dir))
 
 
-def test_lifetime_message_counts(spark, sf0001):
-    same(streams.lifetime_message_counts(spark, sf0001), bf.lifetime(sf0001))
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_lifetime_message_counts(spark, name):
+    data_dir = os.path.join(data_root(), name)
+    same(streams.lifetime_message_counts(spark, data_dir), bf.lifetime(data_dir))
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
@@ -192,8 +196,10 @@ def test_per_minute_message_counts(spark, name):
     same(streams.per_minute_message_counts(spark, data_dir), bf.per_minute(data_dir))
 
 
-def test_process_batches(spark, sf0001):
-    same(streams.process_batches(spark, sf0001), bf.process_batches(sf0001))
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_process_batches(spark, name):
+    data_dir = os.path.join(data_root(), name)
+    same(streams.process_batches(spark, data_dir), bf.process_batches(data_dir))
 
 
 @pytest.mark.parametrize("data_dir", dirs())
@@ -208,8 +214,10 @@ def test_replacement_char_counts(spark, data_dir):
     same(decoding.replacement_char_counts(spark, data_dir), bf.replacement_char_counts(data_dir))
 
 
-def test_decode_for_job(spark, sf0001):
-    same(decoding.decode_for_job(spark, sf0001), bf.decode_for_job(sf0001), ["message"])
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_decode_for_job(spark, name):
+    data_dir = os.path.join(data_root(), name)
+    same(decoding.decode_for_job(spark, data_dir), bf.decode_for_job(data_dir), ["message"])
 
 
 @pytest.mark.parametrize("data_dir", dirs())
@@ -221,16 +229,22 @@ def test_idempotent_jdbc_rows(spark, sf001):
     same(streams.idempotent_jdbc_rows(spark, sf001), bf.jdbc_rows_once(sf001))
 
 
-def test_raw_payloads_to_text(spark, sf0001):
-    same(jobs.raw_payloads_to_text(spark, sf0001), bf.raw_lines(sf0001), ["line"])
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_raw_payloads_to_text(spark, name):
+    data_dir = os.path.join(data_root(), name)
+    same(jobs.raw_payloads_to_text(spark, data_dir), bf.raw_lines(data_dir), ["line"])
 
 
-def test_student_rows_to_jdbc(spark, sf0001):
-    same(jobs.student_rows_to_jdbc(spark, sf0001), bf.student_job_rows(sf0001))
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_student_rows_to_jdbc(spark, name):
+    data_dir = os.path.join(data_root(), name)
+    same(jobs.student_rows_to_jdbc(spark, data_dir), bf.student_job_rows(data_dir))
 
 
-def test_echo_messages_to_text(spark, sf0001):
-    same(jobs.echo_messages_to_text(spark, sf0001), bf.echo_lines(sf0001), ["line"])
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_echo_messages_to_text(spark, name):
+    data_dir = os.path.join(data_root(), name)
+    same(jobs.echo_messages_to_text(spark, data_dir), bf.echo_lines(data_dir), ["line"])
 
 
 @pytest.mark.parametrize("data_dir", dirs())
