@@ -18,6 +18,7 @@ id, so a replay after a failure rewrites them instead of adding to them.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -74,8 +75,21 @@ class BatchContext:
 Processor = Callable[[DataFrame, BatchContext], None]
 
 
-def write_id_of(batch_id: int) -> str:
-    return f"{int(batch_id):010d}"
+def write_id_of(batch_id: int, scope: str = "") -> str:
+    """Folder name of a micro-batch's writes.
+
+    ``scope`` names the checkpoint the micro-batch belongs to: micro-batch ids
+    restart at 0 with a new checkpoint, so without it a new run writing into a
+    shared table would replace an earlier run's folders. Within one scope the
+    names sort in micro-batch order.
+    """
+    prefix = f"{scope}-" if scope else ""
+    return f"{prefix}{int(batch_id):010d}"
+
+
+def checkpoint_scope(checkpoint_location: str) -> str:
+    """A short stable name for a checkpoint location."""
+    return hashlib.sha1(checkpoint_location.encode("utf-8")).hexdigest()[:10]
 
 
 # ---------------------------------------------------------------- decoding
@@ -330,7 +344,7 @@ def make_batch_function(spark: SparkSession, job: JobSettings, paths: JobPaths,
         batch = with_slot(batch, batch_id).select(*LOG_RECORDS_SCHEMA.fieldNames())
         if batch.isEmpty():
             return
-        write_id = write_id_of(batch_id)
+        write_id = write_id_of(batch_id, checkpoint_scope(paths.checkpoint))
         batch.persist()
         try:
             for attempt in range(1, max(1, max_attempts) + 1):

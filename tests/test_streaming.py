@@ -327,3 +327,15 @@ def test_live_first_seen_matches_table_version(spark, scratch):
     table = dec.with_message(spark.read.schema(LOG_RECORDS_SCHEMA).parquet(os.path.join(scratch, "log")))
     expected = sorted(map(tuple, cnt.first_seen(table).collect()))
     assert got == expected == [("a", 0, 0, 7), ("b", 0, 0, 8), ("c", 2, 0, 9), ("d", 5, 1, 2)]
+
+
+def test_runs_sharing_a_table_keep_each_others_rows(spark, scratch):
+    from logweir.sinks.relational import ParquetTable
+
+    shared = ParquetTable(os.path.join(scratch, "student"))
+    job = JobSettings("loader", "g", ("t",), 10, 1, "UTF-8", "body", "delimited_to_jdbc", "receiver")
+    for i, rows in enumerate([[("t", 0, 0, "ann\t20")], [("t", 0, 1, "bob\t30")]]):
+        log = os.path.join(scratch, f"log{i}")
+        write_archive(spark, log, {0: rows})
+        jobs.run_job(spark, job, log, None, os.path.join(scratch, f"run{i}"), processor=jobs.DelimitedToTable(shared))
+    assert sorted(map(tuple, shared.read(spark).select("name", "age").collect())) == [("ann", "20"), ("bob", "30")]
