@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions import charsets
 from logweir.functions.delimited import field, reject_reason, split_fields
@@ -42,7 +43,7 @@ from logweir.sinks.tables import write_partitioned
 from logweir.sinks.text import TextFolders
 from logweir.sources.tables import LOG_RECORDS_SCHEMA
 from logweir.streaming.rows import RowHandler, handle_rows
-from logweir.streaming.runner import run_until_caught_up
+from logweir.streaming.runner import run_until_caught_up, start_stream
 from logweir.streaming.source import KafkaSource, kafka_starting_offsets, kafka_stream, log_stream, with_slot
 
 ECHO_PREFIX = "process: "
@@ -464,3 +465,26 @@ def run_job(spark: SparkSession, job: JobSettings, log_path: str | KafkaSource,
     on_batch = make_batch_function(spark, job, paths, proc, collapse, max_attempts)
     query = run_until_caught_up(stream, on_batch, paths.checkpoint)
     return JobRun(job, paths, proc, [p for p in query.recentProgress])
+
+
+def start_job(spark: SparkSession, job: JobSettings, log_path: str | KafkaSource, commits: DataFrame | None,
+              run_dir: str, processor: Processor | None = None, collapse: bool | None = None,
+              max_attempts: int = 1, partitions: DataFrame | None = None,
+              max_files_per_trigger: int | None = None) -> tuple[JobRun, StreamingQuery]:
+    """Starts one application on its trigger interval (``batch_seconds``) and returns
+    its run and Spark's query handle; stop it with ``query.stop()``.
+
+    Restarting with the same ``run_dir`` resumes from the checkpoint.
+    """
+    paths = JobPaths(run_dir)
+    proc = processor if processor is not None else PROCESSORS[job.processor]()
+    if collapse is None:
+        collapse = charsets.canonical_charset(job.charset) not in ("UTF-8", "ISO-8859-1")
+    if isinstance(log_path, KafkaSource):
+        stream = prepare_kafka_stream(spark, job, log_path, commits, partitions, paths)
+    else:
+        stream = prepare_stream(spark, job, log_path, commits, paths, max_files_per_trigger)
+    on_batch = make_batch_function(spark, job, paths, proc, collapse, max_attempts)
+    query = start_stream(stream, on_batch, paths.checkpoint, trigger_seconds=max(int(job.batch_seconds), 1),
+                         query_name=None)
+    return JobRun(job, paths, proc), query

@@ -339,3 +339,16 @@ def test_runs_sharing_a_table_keep_each_others_rows(spark, scratch):
         write_archive(spark, log, {0: rows})
         jobs.run_job(spark, job, log, None, os.path.join(scratch, f"run{i}"), processor=jobs.DelimitedToTable(shared))
     assert sorted(map(tuple, shared.read(spark).select("name", "age").collect())) == [("ann", "20"), ("bob", "30")]
+
+
+def test_live_job_runs_on_its_trigger_and_stops(spark, scratch):
+    slots = {0: [("t", 0, 0, "a"), ("t", 0, 1, "a")], 1: [("t", 0, 2, "b")]}
+    write_archive(spark, os.path.join(scratch, "log"), slots)
+    job = JobSettings("live", "g", ("t",), 1, 1, "UTF-8", "body", "count_to_cells", "receiver")
+    run, query = jobs.start_job(spark, job, os.path.join(scratch, "log"), None, os.path.join(scratch, "run"),
+                                max_files_per_trigger=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert {r.row_key: r.pv for r in run.output(spark).collect()} == {"a": 2, "b": 1}
