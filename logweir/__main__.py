@@ -1,6 +1,7 @@
 """Command line: run configured applications or print a report.
 
     python -m logweir jobs TABLES [--app NAME]      run applications from the settings table
+    python -m logweir jobs TABLES --app NAME --live keep one running on its trigger interval
     python -m logweir report TABLES NAME [--rows N]  show a report, e.g. consumer_lag
 
 Submit it with ``spark-submit`` on a cluster; the session then comes from the
@@ -16,7 +17,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from logweir.plans import counting, decoding, jobs, log_health, monitoring, positions, streams
-from logweir.session import local_session
+from logweir.session import local_session, new_run_dir
+from logweir.sources import tables
+from logweir.streaming.jobs import start_job
 
 REPORT_MODULES = (positions, log_health, counting, decoding, monitoring, streams)
 
@@ -42,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("jobs", help="run configured applications")
     run.add_argument("tables", help="folder holding the tables")
     run.add_argument("--app", help="run only this application")
+    run.add_argument("--live", action="store_true", help="keep the application running on its trigger interval")
     rep = sub.add_parser("report", help="show a report")
     rep.add_argument("tables")
     rep.add_argument("name")
@@ -50,7 +54,13 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = _session()
     if args.command == "jobs":
-        if args.app:
+        if args.app and args.live:
+            job = jobs.job_settings(spark, args.tables, args.app)
+            _, query = start_job(spark, job, tables.table_path(args.tables, "log_records"),
+                                 tables.offset_commits(spark, args.tables), new_run_dir(spark, job.app_name),
+                                 partitions=tables.topic_partitions(spark, args.tables))
+            query.awaitTermination()
+        elif args.app:
             job = jobs.job_settings(spark, args.tables, args.app)
             run_ = jobs.run_app(spark, args.tables, job)
             run_.output(spark).show(truncate=False)
