@@ -252,3 +252,10 @@ def test_quarantine_summary(spark, data_dir):
     from logweir.plans import monitoring
 
     same(monitoring.quarantine_summary(spark, data_dir), bf.quarantine_summary(data_dir))
+
+
+def test_stream_lifetime_equals_table_lifetime(spark, sf0001):
+    from logweir.operators import counting as cnt
+
+    table = cnt.lifetime_counts(counting.topic_messages(spark, sf0001))
+    same(streams.lifetime_message_counts(spark, sf0001), [tuple(r) for r in table.collect()])

@@ -86,3 +86,12 @@ def test_kafka_start_names_fresh_topics_at_latest():
 
     text = kafka_starting_offsets(["t"], [("t", 0, 40)], [("t", 0), ("n", 0), ("n", 1)], fresh=["n"])
     assert json.loads(text) == {"t": {"0": 40}, "n": {"0": -1, "1": -1}}
+
+
+def test_unknown_charset_is_not_runnable():
+    from logweir.operators.settings import JobSettings
+    from logweir.plans.jobs import runnable
+
+    ok = JobSettings("a", "g", ("t",), 10, 6, "GBK", "body", "echo", "direct")
+    bad = JobSettings("a", "g", ("t",), 10, 6, "NO-SUCH-CHARSET", "body", "echo", "direct")
+    assert runnable(ok) and not runnable(bad)
