@@ -1 +1 @@
-"""Readers for tables and record streams."""
+"""Table schemas and readers for the tables a log deployment keeps."""
