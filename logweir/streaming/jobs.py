@@ -306,14 +306,17 @@ def publish_positions(spark: SparkSession, job: JobSettings, batch: DataFrame, p
         last = history.agg(F.max("commit_no"), F.max("commit_batch_id")).first()
     else:
         history, last = None, (None, None)
+    n = max(int(job.commit_every), 1)
     if last[0] is None:
-        due = off.position_history(all_ranges, job.commit_every, job.group_id)
+        tail, first_k, base = all_ranges, 0, None
     else:
         last_no, last_slot = int(last[0]), int(last[1])
         base = off.last_commit(history).select("topic", "partition", "next_offset")
         tail = all_ranges.where(F.col("batch_id") > F.lit(last_slot))
-        first_k = (last_no + 1) * max(int(job.commit_every), 1)
-        due = off.position_history(tail, job.commit_every, job.group_id, first_k=first_k, base=base)
+        first_k = (last_no + 1) * n
+    if tail.select("batch_id").distinct().count() < n:
+        return  # fewer than N slots since the last commit: nothing to publish yet
+    due = off.position_history(tail, job.commit_every, job.group_id, first_k=first_k, base=base)
     store.publish(due.join(here, "commit_batch_id", "left_semi"), write_id)
 
 
