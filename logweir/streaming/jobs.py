@@ -299,20 +299,21 @@ def publish_positions(spark: SparkSession, job: JobSettings, batch: DataFrame, p
     ranges = off.batch_offset_ranges(batch).withColumn("write_id", F.lit(write_id))
     write_partitioned(ranges, paths.ranges, ["write_id"])
     store = PositionStore(paths.positions)
-    all_ranges = spark.read.schema(RANGES_SCHEMA).parquet(paths.ranges).drop("write_id")
+    all_ranges = spark.read.schema(RANGES_SCHEMA).parquet(paths.ranges)
     here = batch.select(F.col("batch_id").alias("commit_batch_id")).distinct()
-    if store.exists(spark):
-        history = store.history_before(spark, write_id)
-        last = history.agg(F.max("commit_no"), F.max("commit_batch_id")).first()
-    else:
-        history, last = None, (None, None)
+    # Only the last micro-batch that published is read: its last commit lists
+    # every partition read so far, and later ranges sit in later folders.
+    previous = store.latest_write_before(spark, write_id)
     n = max(int(job.commit_every), 1)
-    if last[0] is None:
-        tail, first_k, base = all_ranges, 0, None
+    if previous is None:
+        tail, first_k, base = all_ranges.drop("write_id"), 0, None
     else:
-        last_no, last_slot = int(last[0]), int(last[1])
-        base = off.last_commit(history).select("topic", "partition", "next_offset")
-        tail = all_ranges.where(F.col("batch_id") > F.lit(last_slot))
+        commits = store.commits_of(spark, previous)
+        last_no, last_slot = commits.agg(F.max("commit_no"), F.max("commit_batch_id")).first()
+        last_no, last_slot = int(last_no), int(last_slot)
+        base = commits.where(F.col("commit_no") == F.lit(last_no)).select("topic", "partition", "next_offset")
+        tail = all_ranges.where((F.col("write_id") >= F.lit(previous)) & (F.col("batch_id") > F.lit(last_slot)))
+        tail = tail.drop("write_id")
         first_k = (last_no + 1) * n
     if tail.select("batch_id").distinct().count() < n:
         return  # fewer than N slots since the last commit: nothing to publish yet
