@@ -126,8 +126,8 @@ def late_records(log: DataFrame, allowed_lag_s: float = 60.0, clock: SlotClock =
     )
 
 
-def invalid_log_records(log: DataFrame, partitions: DataFrame, raw_topics=RAW_TOPICS) -> DataFrame:
-    """Each delivery failing a check, with the first check it fails.
+def with_checks(log: DataFrame, partitions: DataFrame, raw_topics=RAW_TOPICS) -> DataFrame:
+    """Adds ``check_failed``: the first check a delivery fails, null when it passes.
 
     Checks in order: partition unknown to the broker, null value, empty value,
     missing producer time, payload that is not an envelope (raw topics exempt).
@@ -144,9 +144,19 @@ def invalid_log_records(log: DataFrame, partitions: DataFrame, raw_topics=RAW_TO
     needs_parse = early.isNull() & ~F.col("topic").isin(list(raw_topics))
     envelope = decode_body(F.when(needs_parse, F.col("value")))
     check = F.coalesce(early, F.when(needs_parse & envelope.getField("error").isNotNull(), F.lit("bad_envelope")))
-    return checked.select(*RECORD_KEY, "batch_id", check.alias("check_failed")).where(
-        F.col("check_failed").isNotNull()
-    )
+    return checked.select(*log.columns, check.alias("check_failed"))
+
+
+def invalid_log_records(log: DataFrame, partitions: DataFrame, raw_topics=RAW_TOPICS) -> DataFrame:
+    """Each delivery failing a check, with the first check it fails."""
+    checked = with_checks(log, partitions, raw_topics)
+    return checked.where(F.col("check_failed").isNotNull()).select(*RECORD_KEY, "batch_id", "check_failed")
+
+
+def valid_log_records(log: DataFrame, partitions: DataFrame, raw_topics=RAW_TOPICS) -> DataFrame:
+    """The deliveries that pass every check, columns unchanged."""
+    checked = with_checks(log, partitions, raw_topics)
+    return checked.where(F.col("check_failed").isNull()).select(*log.columns)
 
 
 def partition_offset_bounds(partitions: DataFrame, log: DataFrame) -> DataFrame:

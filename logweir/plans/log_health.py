@@ -55,11 +55,10 @@ def invalid_log_records(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def valid_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries that pass every check, unchanged."""
-    log = tables.log_records(spark, data_dir)
-    bad = lh.invalid_log_records(log, tables.topic_partitions(spark, data_dir))
-    return log.join(bad.select("topic", "partition", "offset", "batch_id").distinct(),
-                    ["topic", "partition", "offset", "batch_id"], "left_anti")
+    """The deliveries that pass every check of ``invalid_log_records``, unchanged:
+    the clean input for jobs that should not see unknown partitions, missing
+    producer times or broken envelopes."""
+    return lh.valid_log_records(tables.log_records(spark, data_dir), tables.topic_partitions(spark, data_dir))
 
 
 def partition_offset_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

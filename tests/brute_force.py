@@ -392,3 +392,8 @@ def quarantine_summary(data_dir):
         n, size = agg.get((topic, hour, reason), (0, 0))
         agg[(topic, hour, reason)] = (n + 1, size + len(r["value"] or b""))
     return [(*k, n, b) for k, (n, b) in agg.items()]
+
+
+def valid_log_records(data_dir):
+    bad = {(t, p, o, b) for t, p, o, b, _ in invalid_log_records(data_dir)}
+    return [tuple(r.values()) for r in log(data_dir) if (r["topic"], r["partition"], r["offset"], r["batch_id"]) not in bad]

@@ -259,3 +259,10 @@ def test_stream_lifetime_equals_table_lifetime(spark, sf0001):
 
     table = cnt.lifetime_counts(counting.topic_messages(spark, sf0001))
     same(streams.lifetime_message_counts(spark, sf0001), [tuple(r) for r in table.collect()])
+
+
+@pytest.mark.parametrize("data_dir", dirs())
+def test_valid_log_records(spark, data_dir):
+    from logweir.plans import log_health
+
+    same(log_health.valid_log_records(spark, data_dir), bf.valid_log_records(data_dir))
