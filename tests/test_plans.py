@@ -51,3 +51,12 @@ def test_topic_filter_reaches_the_scan(spark, sf001):
     log = decoding.for_topics(tables.log_records(spark, sf001), ["web.access"])
     plan = plan_of(decoding.with_body(log))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,web.access)]" in plan or "In(topic" in plan
+
+
+def test_validation_splits_rows_in_one_pass(spark, sf001):
+    from logweir.operators import log_health as lh
+
+    valid = lh.valid_log_records(tables.log_records(spark, sf001), tables.topic_partitions(spark, sf001))
+    plan = plan_of(valid)
+    assert plan.count("ArrowEvalPython") == 1
+    assert "SortMergeJoin" not in plan
