@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweir.operators import offsets as off
 from logweir.operators.run_log import safe_through_slot, succeeded_slots
+from logweir.session import cut_lineage
 from logweir.sources import tables
 
 SAMPLE_GROUP = "pv-counter"
@@ -67,9 +68,15 @@ def read_from_offsets(spark: SparkSession, data_dir: str, group_id: str = SAMPLE
 
 def position_history(spark: SparkSession, data_dir: str, group_id: str = SAMPLE_GROUP,
                      topic: str = SAMPLE_TOPIC, commit_every: int = DEFAULT_COMMIT_EVERY) -> DataFrame:
-    """Every position the commit cadence publishes over the whole topic."""
+    """Every position the commit cadence publishes over the whole topic.
+
+    The per-slot ranges (one row per slot and partition) are read several
+    times by the cadence, so they are checkpointed once instead of scanning
+    the topic again for each use.
+    """
     log = tables.log_records(spark, data_dir).where(F.col("topic") == topic)
-    return off.position_history(off.batch_offset_ranges(log), commit_every, group_id)
+    ranges = cut_lineage(off.batch_offset_ranges(log))
+    return off.position_history(ranges, commit_every, group_id)
 
 
 def commit_offsets(spark: SparkSession, data_dir: str, group_id: str = SAMPLE_GROUP,
