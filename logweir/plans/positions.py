@@ -96,7 +96,7 @@ def committed_positions_by_attempts(spark: SparkSession, data_dir: str, app_name
                                     topic: str = SAMPLE_TOPIC) -> DataFrame:
     """Positions that never pass a slot whose processing has not succeeded."""
     log = tables.log_records(spark, data_dir).where(F.col("topic") == topic)
-    ranges = off.batch_offset_ranges(log)
+    ranges = cut_lineage(off.batch_offset_ranges(log))  # read for the slot list and the positions
     through = safe_through_slot(
         ranges.select("batch_id").distinct(), succeeded_slots(tables.batch_attempts(spark, data_dir), app_name)
     )
