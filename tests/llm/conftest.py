@@ -1,0 +1,7 @@
+import pytest
+
+
+@pytest.fixture()
+def rows(spark):
+    """Builds a DataFrame from rows that a test invents."""
+    return lambda data, schema: spark.createDataFrame(data, schema)
