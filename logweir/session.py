@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_own_roots: dict[str, str] = {}
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -24,18 +26,21 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
-    Reads ``spark.checkpoint.dir``. When it is unset, a local session gets a new
-    temporary folder; a cluster session raises, because a machine-local folder
-    would not survive the loss of an executor.
+    Reads ``spark.checkpoint.dir``, which only the session's builder can set.
+    When it is unset, the folder given to ``setCheckpointDir`` counts; failing
+    that, a local session gets a new temporary folder, once per application. A
+    cluster session raises, because a machine-local folder would not survive the
+    loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or _own_roots.get(sc.applicationId) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
         root = tempfile.mkdtemp(prefix="logweir-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        _own_roots[sc.applicationId] = root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
