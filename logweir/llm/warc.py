@@ -119,7 +119,7 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = 0, folder: str | N
         for part in slices(batches):
             if out is None:
                 store.create_dir(inside.rpartition("/")[0], recursive=True)
-                out = store.open_output_stream(inside)
+                out = store.open_output_stream(inside, compression=None)
                 stored = zstandard.compress(dictionary)
                 out.write(struct.pack("<II", DICTIONARY_FRAME, len(stored)) + stored)
                 info = b"software: logweir\r\nformat: WARC file version 1.1\r\n"
@@ -215,7 +215,7 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
             for path in batch.column(0).to_pylist():
                 store, inside = _located(path)
                 rows, held = [], 0
-                with store.open_input_stream(inside) as stream:
+                with store.open_input_stream(inside, compression=None) as stream:
                     try:
                         for data in frames(stream):
                             row = parse(data)
