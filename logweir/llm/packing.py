@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import itertools
 import os
+import string
 import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,10 @@ from logweir.llm.staging import slices, staged, utf8
 from logweir.session import ship_package
 
 TOKEN = "<u4"
-# Words whose token ids a task remembers, and the longest that it does.
-WORDS_KEPT, WORD_BYTES = 400_000, 64
+# Signs that are tokenised apart from letters before them.
+SIGNS = string.punctuation.replace("'", "")
+# Different words after which a worker forgets their token ids and starts anew.
+WORDS_KEPT = 1_500_000
 
 
 class Placement(NamedTuple):
@@ -108,36 +111,67 @@ def best_fit_decreasing(counts: Sequence[int], capacity: int) -> list[Placement]
     return placements
 
 
-class _Words(dict):
-    """Token ids, as bytes, of a string without white space: words are tokenised alone, and most are seen again."""
+class _Words:
+    """Token ids, as bytes, of words in UTF-8. Words are tokenised alone, and most are seen again."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: str) -> bytes:
-        # Letters and the sign after them, and letters in either case, have the same tokens apart as together.
-        if len(word) > 1 and word[-1] in ",." and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif "A" <= word[0] <= "Z" and word.isalpha():
-            ids = self[word[0].lower() + word[1:]]
+        self.known: dict[bytes, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Tokenises words of letters in one text; one by one where the tokenizer splits them in another way."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, TOKEN)
+        begins = np.flatnonzero(np.diff(np.array(found.word_ids, np.int64), prepend=-1))
+        if len(begins) == len(words):
+            parts = [ids[i:j].tobytes() for i, j in zip(begins.tolist(), [*begins[1:].tolist(), len(ids)], strict=True)]
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, TOKEN).tobytes()
-        if len(word) <= WORD_BYTES:
-            if len(self) >= WORDS_KEPT:
-                self.clear()
-            self[word] = ids
-        return ids
+            parts = [np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, TOKEN).tobytes() for w in words]
+        self.known.update(zip(map(str.encode, words), parts, strict=True))
+
+    def ids_of(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        """The ids of each text, given as its words."""
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        known = self.known
+        # Letters and the signs after them, and letters in either case, have the same tokens apart as together.
+        letters, parts = set(), {}
+        for word in set().union(*texts).difference(known):
+            text = word.decode()
+            stem = text.rstrip(SIGNS)
+            if stem.isalpha():
+                plain = stem[0].lower() + stem[1:] if "A" <= stem[0] <= "Z" else stem
+                parts[word] = plain.encode(), text[len(stem) :]
+                if parts[word][0] not in known:
+                    letters.add(plain)
+            else:
+                known[word] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
+        new = list(letters)
+        for begin in range(0, len(new), 500):
+            self._learn(new[begin : begin + 500])
+        for word, (stem, signs) in parts.items():
+            if signs and (last := signs.encode()) not in known:
+                known[last] = np.array(self.tokenizer.encode(signs, add_special_tokens=False).ids, TOKEN).tobytes()
+            known[word] = known[stem] + (known[last] if signs else b"")
+        return (b"".join(map(known.__getitem__, words)) for words in texts)
+
+
+@lru_cache(1)
+def _words(path: str) -> _Words:
+    """One vocabulary per Python worker, kept from task to task."""
+    return _Words(path)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    words, end, task = _Words(tokenizer), np.array([end_id], TOKEN).tobytes(), TaskContext.get().partitionId()
+    words, end, task = _words(tokenizer), np.array([end_id], TOKEN).tobytes(), TaskContext.get().partitionId()
     seen, width = [0] * (capacity + 1), capacity * len(np.zeros(1, TOKEN).tobytes())
     for part in slices(batches):
         out = []
-        for key, text in zip(part.column(0).to_pylist(), utf8(part.column(1)), strict=True):
-            ids = b"".join(map(words.__getitem__, map(bytes.decode, (text or b"").split()))) + end
+        texts = [(text or b"").split() for text in utf8(part.column(1))]
+        for key, ids in zip(part.column(0).to_pylist(), words.ids_of(texts), strict=True):
+            ids += end
             for piece, begin in enumerate(range(0, len(ids), width)):
                 cut = ids[begin : begin + width]
                 n = len(cut) * capacity // width
