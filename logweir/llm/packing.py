@@ -25,7 +25,7 @@ TOKEN = "<u4"
 # Signs that are tokenised apart from letters before them.
 SIGNS = string.punctuation.replace("'", "")
 # Different words after which a worker forgets their token ids and starts anew.
-WORDS_KEPT = 1_500_000
+WORDS_KEPT, SEEN_SLOTS = 600_000, 1 << 24
 
 
 class Placement(NamedTuple):
@@ -119,6 +119,7 @@ class _Words:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.seen = bytearray(SEEN_SLOTS)  # by hash: whether a word has come up before
 
     def _learn(self, words: list[str]) -> None:
         """Tokenises words of letters in one text; one by one where the tokenizer splits them in another way."""
@@ -131,11 +132,15 @@ class _Words:
             parts = [np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, TOKEN).tobytes() for w in words]
         self.known.update(zip(map(str.encode, words), parts, strict=True))
 
-    def ids_of(self, texts: list[list[bytes]]) -> Iterator[bytes]:
-        """The ids of each text, given as its words."""
+    def ids_of(self, texts: list[list[bytes]]) -> list[bytes]:
+        """The ids of each text, given as its words.
+
+        A word is remembered from the second call on that has it, since most new
+        words never come back.
+        """
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        known = self.known
+        known, before = self.known, len(self.known)
         # Letters and the signs after them, and letters in either case, have the same tokens apart as together.
         letters, parts = set(), {}
         for word in set().union(*texts).difference(known):
@@ -155,7 +160,13 @@ class _Words:
             if signs and (last := signs.encode()) not in known:
                 known[last] = np.array(self.tokenizer.encode(signs, add_special_tokens=False).ids, TOKEN).tobytes()
             known[word] = known[stem] + (known[last] if signs else b"")
-        return (b"".join(map(known.__getitem__, words)) for words in texts)
+        ids = [b"".join(map(known.__getitem__, words)) for words in texts]
+        for word in list(itertools.islice(reversed(known), len(known) - before)):
+            slot = hash(word) % SEEN_SLOTS
+            if not self.seen[slot]:
+                self.seen[slot] = 1
+                del known[word]
+        return ids
 
 
 @lru_cache(1)
