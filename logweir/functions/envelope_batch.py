@@ -80,29 +80,38 @@ class _Batch:
         self.status[rows[neg]] = NEGATIVE
         ok &= ~neg
         begin = self.pos[rows]
-        over = ok & (begin + length > self.end[rows])
+        over = ok & (length > self.end[rows] - begin)  # a sum could overflow
         self.status[rows[over]] = TRUNCATED
         ok &= ~over
         self.pos[rows[ok]] = begin[ok] + length[ok]
         return begin, np.where(ok, length, 0), ok
 
 
+# Bytes copied with one index.
+GATHER_BYTES = 1 << 20
+
+
 def _gather(data: np.ndarray, begin: np.ndarray, length: np.ndarray):
     """Concatenated bytes of the slices and their Arrow offsets."""
     offsets = np.zeros(len(length) + 1, dtype=np.int64)
     np.cumsum(length, out=offsets[1:])
-    total = int(offsets[-1])
-    if total:
-        idx = np.repeat(begin - offsets[:-1], length) + np.arange(total, dtype=np.int64)
-        out = data[idx]
-    else:
-        out = np.zeros(0, np.uint8)
+    out = np.empty(int(offsets[-1]), np.uint8)
+    row = 0
+    while row < len(length):  # in pieces, since an index takes eight bytes for each byte copied
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + GATHER_BYTES, "right")) - 1)
+        here = slice(offsets[row], offsets[stop])
+        if stop == row + 1:
+            out[here] = data[begin[row] : begin[row] + length[row]]
+        else:
+            starts = np.repeat(begin[row:stop] - offsets[row:stop], length[row:stop])
+            out[here] = data[starts + np.arange(here.start, here.stop, dtype=np.int64)]
+        row = stop
     return out, offsets.astype(np.int32)
 
 
 def _binary(data: np.ndarray, begin: np.ndarray, length: np.ndarray, valid: np.ndarray) -> pa.Array:
     out, offsets = _gather(data, begin, np.where(valid, length, 0))
-    arr = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(offsets), pa.py_buffer(out.tobytes())])
+    arr = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(offsets), pa.py_buffer(out)])
     return pc.if_else(pa.array(valid), arr, pa.scalar(None, pa.binary()))
 
 
@@ -171,8 +180,8 @@ def _headers(b: _Batch, entries, ok: np.ndarray):
         row = kb = kl = vb = vl = np.zeros(0, dtype=np.int64)
     keys_raw, koff = _gather(b.data, kb, kl)
     vals_raw, voff = _gather(b.data, vb, vl)
-    keys_bin = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(koff), pa.py_buffer(keys_raw.tobytes())])
-    vals_bin = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(voff), pa.py_buffer(vals_raw.tobytes())])
+    keys_bin = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(koff), pa.py_buffer(keys_raw)])
+    vals_bin = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(voff), pa.py_buffer(vals_raw)])
     try:
         keys = keys_bin.cast(pa.string())  # validates UTF-8
         vals = vals_bin.cast(pa.string())

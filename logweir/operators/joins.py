@@ -24,8 +24,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 
 # Inputs smaller than this (by the optimizer's estimate) are not worth a shuffle
-# before a Python stage.
+# before a Python stage; those with more than the second figure for each core
+# span enough partitions anyway.
 SPREAD_MIN_BYTES = 4 << 20
+SPREAD_MAX_BYTES_PER_CORE = 16 << 20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -34,17 +36,18 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def spread_for_python(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Spreads rows over all cores before a Python stage when they sit in fewer partitions.
+    """Spreads the rows of a small input over all cores before a Python stage.
 
     A Python UDF runs one worker per partition, and a table stored as a few large
     row groups scans into a few partitions, leaving most cores idle. Inputs that
     already span at least one partition per core, as any large table does, are
     returned unchanged, so no shuffle is added where parallelism exists; so are
-    inputs too small for the shuffle to pay off.
+    inputs too small for the shuffle to pay off. Only the optimizer's estimate is
+    asked: counting partitions would run every shuffle below.
     """
     if df.isStreaming:
         return df  # a stream's partitions are known per micro-batch only
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores and estimated_bytes(df) >= min_bytes:
+    if min_bytes <= estimated_bytes(df) <= cores * SPREAD_MAX_BYTES_PER_CORE:
         return df.repartition(cores)
     return df

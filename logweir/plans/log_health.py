@@ -10,6 +10,7 @@ from logweir.operators import log_health as lh
 from logweir.operators import run_log as rl
 from logweir.operators.settings import resolve_job_settings as resolve_settings
 from logweir.session import new_run_dir
+from logweir.sinks import storage
 from logweir.sinks.tables import write_partitioned
 from logweir.sources import tables
 
@@ -34,7 +35,7 @@ def dedupe_log(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Writes the exactly-once view of the log, partitioned by topic, and reads it back."""
     out = output or os.path.join(new_run_dir(spark, "dedupe_log"), "log_once")
     write_partitioned(lh.dedupe_log(tables.log_records(spark, data_dir)), out, ["topic"])
-    return spark.read.parquet(out).select(
+    return storage.read_parquet(spark, out, tables.LOG_RECORDS_SCHEMA).select(
         "key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type", "batch_id"
     )
 
@@ -51,7 +52,7 @@ def invalid_log_records(spark: SparkSession, data_dir: str, output: str | None =
     out = output or os.path.join(new_run_dir(spark, "invalid_log_records"), "quarantine")
     bad = lh.invalid_log_records(tables.log_records(spark, data_dir), tables.topic_partitions(spark, data_dir))
     write_partitioned(bad, out, ["check_failed"])
-    return spark.read.parquet(out).select("topic", "partition", "offset", "batch_id", "check_failed")
+    return storage.read_parquet(spark, out, bad.schema).select("topic", "partition", "offset", "batch_id", "check_failed")
 
 
 def valid_log_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ Spark writes to (local disk, HDFS, object stores)."""
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -34,7 +35,7 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str):
+def read_parquet(spark: SparkSession, path: str, schema: str | StructType):
     """The Parquet table at ``path`` read with ``schema``; empty when nothing was written yet."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema)

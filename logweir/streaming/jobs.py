@@ -25,7 +25,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions import charsets
@@ -36,13 +35,12 @@ from logweir.operators import offsets as off
 from logweir.operators.joins import bounded_broadcast
 from logweir.operators.settings import JobSettings
 from logweir.sinks.cells import CellTable
-from logweir.sinks.positions import PositionStore
+from logweir.sinks.positions import HISTORY_COLUMNS, PositionStore
 from logweir.sinks import storage
 from logweir.sinks.relational import ParquetTable
 from logweir.sinks.tables import write_partitioned
 from logweir.sinks.text import TextFolders
 from logweir.sources.tables import LOG_RECORDS_SCHEMA
-from logweir.streaming.rows import RowHandler, handle_rows
 from logweir.streaming.runner import run_until_caught_up, start_stream
 from logweir.streaming.source import KafkaSource, kafka_starting_offsets, kafka_stream, log_stream, with_slot
 
@@ -182,36 +180,14 @@ class DelimitedToTable:
         return self._target(paths).read(spark).select(*STUDENT_COLUMNS)
 
 
-ECHO_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
-
-
-class EchoHandler(RowHandler):
-    """Prints each message prefixed, between per-partition start and end markers."""
-
-    def open(self, batch_id, topic, partition):
-        self.key = (batch_id, topic, partition)
-        return [("start", *self.key, ECHO_OPEN_MARKER)]
-
-    def process(self, row):
-        return [("line", *self.key, ECHO_PREFIX + row["message"])]
-
-    def close(self, error):
-        return [("end", *self.key, ECHO_CLOSE_MARKER)]
-
-
 def echo_lines(messages: DataFrame) -> DataFrame:
-    """Echo output of ``messages``: line rows and start/end marker rows."""
-    return handle_rows(
-        messages.select("batch_id", "topic", "partition", "offset", "message"), EchoHandler, ECHO_SCHEMA
-    )
+    """Echo output of ``messages``: a prefixed line for each, and a start and an end
+    marker for each log partition of each slot."""
+    run = ["batch_id", "topic", "partition"]
+    lines = messages.select(F.lit("line").alias("kind"), *run, F.concat(F.lit(ECHO_PREFIX), "message").alias("line"))
+    markers = F.create_map(*map(F.lit, ("start", ECHO_OPEN_MARKER, "end", ECHO_CLOSE_MARKER)))
+    ends = messages.select(*run).distinct().select(F.explode(markers).alias("kind", "line"), *run)
+    return lines.unionByName(ends)
 
 
 class EchoToText:
@@ -221,7 +197,7 @@ class EchoToText:
         out = echo_lines(good)
         out.persist()
         try:
-            TextFolders(ctx.paths.text).write(out.where(F.col("kind") == "line").select("line", "batch_id"))
+            TextFolders(ctx.paths.text).write(out.where(F.col("kind") == "line"), ctx.write_id)
             markers = out.where(F.col("kind") != "line").withColumn("write_id", F.lit(ctx.write_id))
             write_partitioned(markers, ctx.paths.markers, ["write_id"])
         finally:
@@ -305,6 +281,7 @@ def publish_positions(spark: SparkSession, job: JobSettings, batch: DataFrame, p
     # every partition read so far, and later ranges sit in later folders.
     previous = store.latest_write_before(spark, write_id)
     n = max(int(job.commit_every), 1)
+    again = None
     if previous is None:
         tail, first_k, base = all_ranges.drop("write_id"), 0, None
     else:
@@ -315,10 +292,22 @@ def publish_positions(spark: SparkSession, job: JobSettings, batch: DataFrame, p
         tail = all_ranges.where((F.col("write_id") >= F.lit(previous)) & (F.col("batch_id") > F.lit(last_slot)))
         tail = tail.drop("write_id")
         first_k = (last_no + 1) * n
-    if tail.select("batch_id").distinct().count() < n:
-        return  # fewer than N slots since the last commit: nothing to publish yet
+        # A slot can be read in parts: a later part of one that was committed moves that commit on.
+        late = ranges.where(F.col("batch_id") <= F.lit(last_slot)).select("topic", "partition", F.col("until_offset").alias("next_offset"))
+        if not late.isEmpty():
+            base = base.unionByName(late).groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+            again = base.select(
+                F.lit(job.group_id).alias("group_id"), "topic", "partition",
+                F.lit(last_no).cast("bigint").alias("commit_no"), F.lit(last_slot).cast("bigint").alias("commit_batch_id"),
+                "next_offset",
+            )
+    if tail.select("batch_id").distinct().count() < n:  # fewer than N slots since the last commit: none is due
+        if again is not None:
+            store.publish(again, write_id)
+        return
     due = off.position_history(tail, job.commit_every, job.group_id, first_k=first_k, base=base)
-    store.publish(due.join(here, "commit_batch_id", "left_semi"), write_id)
+    due = due.join(here, "commit_batch_id", "left_semi").select(*HISTORY_COLUMNS)
+    store.publish(due if again is None else due.unionByName(again), write_id)
 
 
 # ---------------------------------------------------------------- running
@@ -460,8 +449,9 @@ def run_job(spark: SparkSession, job: JobSettings, log_path: str | KafkaSource,
     """
     paths = JobPaths(run_dir)
     proc = processor if processor is not None else PROCESSORS[job.processor]()
-    if collapse is None:
-        collapse = charsets.canonical_charset(job.charset) not in ("UTF-8", "ISO-8859-1")
+    if collapse is None:  # counts must not tell apart messages that differ in unreadable bytes only
+        own_codec = charsets.canonical_charset(job.charset) not in ("UTF-8", "ISO-8859-1")
+        collapse = own_codec and isinstance(proc, CountToCells)
     if isinstance(log_path, KafkaSource):
         stream = prepare_kafka_stream(spark, job, log_path, commits, partitions, paths)
     else:
@@ -482,8 +472,9 @@ def start_job(spark: SparkSession, job: JobSettings, log_path: str | KafkaSource
     """
     paths = JobPaths(run_dir)
     proc = processor if processor is not None else PROCESSORS[job.processor]()
-    if collapse is None:
-        collapse = charsets.canonical_charset(job.charset) not in ("UTF-8", "ISO-8859-1")
+    if collapse is None:  # counts must not tell apart messages that differ in unreadable bytes only
+        own_codec = charsets.canonical_charset(job.charset) not in ("UTF-8", "ISO-8859-1")
+        collapse = own_codec and isinstance(proc, CountToCells)
     if isinstance(log_path, KafkaSource):
         stream = prepare_kafka_stream(spark, job, log_path, commits, partitions, paths)
     else:

@@ -80,7 +80,7 @@ def kafka_options(
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(names),
         "startingOffsets": starting_offsets or "earliest",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     opts.update(dict(extra or {}))
     return opts

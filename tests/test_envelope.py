@@ -92,3 +92,10 @@ def test_jvm_first_merge_sends_rejected_rows_to_python(spark):
     got = [(r.e.headers, None if r.e.body is None else bytes(r.e.body), r.e.error) for r in merged.collect()]
     expected = [(h, b, None) for _, h, b in GOOD] + [(None, None, "truncated"), (None, None, "null")]
     assert got == expected
+
+
+def test_an_extreme_length_is_truncated(spark):
+    """The payloads are made up: their body or header claims to be almost 2 to the 63 bytes long."""
+    huge = bytes.fromhex("feffffffffffffffff01")
+    df = spark.createDataFrame([(b"\x00" + huge + b"abc",), (b"\x02" + huge + b"abc",)], "value binary")
+    assert [r[0] for r in df.select(decode_event("value")["error"]).collect()] == ["truncated"] * 2

@@ -95,3 +95,8 @@ def test_unknown_charset_is_not_runnable():
     ok = JobSettings("a", "g", ("t",), 10, 6, "GBK", "body", "echo", "direct")
     bad = JobSettings("a", "g", ("t",), 10, 6, "NO-SUCH-CHARSET", "body", "echo", "direct")
     assert runnable(ok) and not runnable(bad)
+
+
+def test_only_trailing_tabs_are_removed(spark):
+    df = spark.createDataFrame([("ann\t\n",), ("ann\t3\t\t",)], "m string")
+    assert [r[0] for r in df.select(split_fields("m")).collect()] == [["ann", "\n"], ["ann", "3"]]

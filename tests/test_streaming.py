@@ -352,3 +352,24 @@ def test_live_job_runs_on_its_trigger_and_stops(spark, scratch):
     finally:
         query.stop()
     assert {r.row_key: r.pv for r in run.output(spark).collect()} == {"a": 2, "b": 1}
+
+
+def test_results_do_not_depend_on_how_a_slot_is_split(spark, scratch):
+    """Slots stored in two files give the same cells, lines and positions one file at a time as all at once."""
+    log = os.path.join(scratch, "log")
+    for part in range(2):
+        slots = {s: [("t", part, s * 4 + i, f"m{i % 2}") for i in range(2 + part)] for s in range(5)}
+        write_archive(spark, os.path.join(scratch, f"part{part}"), slots)
+        rows = spark.read.schema(LOG_RECORDS_SCHEMA).parquet(os.path.join(scratch, f"part{part}"))
+        for s in range(5):
+            rows.where(f"batch_id = {s}").coalesce(1).write.mode("append").parquet(log)
+    stored = spark.createDataFrame([("g", "t", p, "0", T0, 1) for p in (0, 1)], COMMITS_SCHEMA)
+    found = []
+    for files in (1, None):
+        got = []
+        for name, processor in (("count", jobs.CountToCells(snapshot_every=3)), ("echo", jobs.EchoToText())):
+            run = jobs.run_job(spark, count_job(commit_every=2), log, stored, os.path.join(scratch, f"{name}{files}"),
+                               processor=processor, max_files_per_trigger=files)
+            got += [sorted(map(tuple, run.output(spark).collect())), sorted(map(tuple, run.positions(spark).collect()))]
+        found.append(got)
+    assert found[0] == found[1] and all(found[0])
