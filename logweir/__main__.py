@@ -1,7 +1,8 @@
 """Command line: run configured applications or print a report.
 
     python -m logweir jobs TABLES [--app NAME]      run applications from the settings table
-    python -m logweir jobs TABLES --app NAME --live keep one running on its trigger interval
+    python -m logweir jobs TABLES [--app NAME] --live
+                                                    keep them running on their trigger intervals
     python -m logweir report TABLES NAME [--rows N]  show a report, e.g. consumer_lag
 
 Submit it with ``spark-submit`` on a cluster; the session then comes from the
@@ -15,11 +16,13 @@ import os
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from logweir.plans import counting, decoding, jobs, log_health, monitoring, positions, streams
 from logweir.session import local_session, new_run_dir
 from logweir.sources import tables
 from logweir.streaming.jobs import start_job
+from logweir.streaming.source import KafkaSource
 
 REPORT_MODULES = (positions, log_health, counting, decoding, monitoring, streams)
 
@@ -39,13 +42,28 @@ def _report(name: str):
     raise SystemExit(f"unknown report: {name}")
 
 
+def start_live(spark: SparkSession, folder: str, app: str | None = None, brokers: str | None = None,
+               state: str | None = None) -> list[StreamingQuery]:
+    """Starts one application, or all valid ones side by side, and returns their queries."""
+    chosen = [jobs.job_settings(spark, folder, app)] if app else filter(jobs.runnable, jobs.configured_jobs(spark, folder))
+    source = KafkaSource(brokers) if brokers else tables.table_path(folder, "log_records")
+    return [
+        start_job(spark, job, source, tables.offset_commits(spark, folder),
+                  os.path.join(state, job.app_name) if state else new_run_dir(spark, job.app_name),
+                  partitions=tables.topic_partitions(spark, folder))[1]
+        for job in chosen
+    ]
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m logweir")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("jobs", help="run configured applications")
     run.add_argument("tables", help="folder holding the tables")
     run.add_argument("--app", help="run only this application")
-    run.add_argument("--live", action="store_true", help="keep the application running on its trigger interval")
+    run.add_argument("--live", action="store_true", help="keep the applications running on their trigger intervals")
+    run.add_argument("--brokers", help="with --live, read from these Kafka brokers instead of the archive")
+    run.add_argument("--state", help="folder that keeps each application's state, to resume from")
     rep = sub.add_parser("report", help="show a report")
     rep.add_argument("tables")
     rep.add_argument("name")
@@ -54,15 +72,12 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = _session()
     if args.command == "jobs":
-        if args.app and args.live:
-            job = jobs.job_settings(spark, args.tables, args.app)
-            _, query = start_job(spark, job, tables.table_path(args.tables, "log_records"),
-                                 tables.offset_commits(spark, args.tables), new_run_dir(spark, job.app_name),
-                                 partitions=tables.topic_partitions(spark, args.tables))
-            query.awaitTermination()
+        if args.live:
+            start_live(spark, args.tables, args.app, args.brokers, args.state)
+            spark.streams.awaitAnyTermination()
         elif args.app:
             job = jobs.job_settings(spark, args.tables, args.app)
-            run_ = jobs.run_app(spark, args.tables, job)
+            run_ = jobs.run_app(spark, args.tables, job, args.state and os.path.join(args.state, job.app_name))
             run_.output(spark).show(truncate=False)
         else:
             jobs.run_configured_jobs(spark, args.tables).show(truncate=False)

@@ -285,6 +285,23 @@ def position_history(ranges: DataFrame, commit_every: int, group_id: str,
     )
 
 
+def last_positions(ranges: DataFrame, commit_every: int, group_id: str) -> DataFrame:
+    """What :func:`last_commit` gives for :func:`position_history`, without the commits before.
+
+    Every commit lists all partitions read so far, so the last one holds the
+    largest ``until_offset`` of each up to its slot.
+    """
+    n = max(int(commit_every), 1)
+    last = numbered_slots(ranges).where((F.col("k") + 1) % n == 0).agg(F.max("batch_id")).first()[0]
+    slot = F.lit(last).cast("bigint")
+    return (
+        ranges.where(F.col("batch_id") <= slot)
+        .groupBy(*PARTITION_KEY)
+        .agg(F.max("until_offset").alias("next_offset"))
+        .select(F.lit(group_id).alias("group_id"), *PARTITION_KEY, "next_offset", slot.alias("commit_batch_id"))
+    )
+
+
 def last_commit(history: DataFrame) -> DataFrame:
     """The positions published last, with the slot of each partition's last commit."""
     latest = history.groupBy("group_id", *PARTITION_KEY).agg(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from logweir.operators import offsets as off
 from logweir.operators.run_log import safe_through_slot, succeeded_slots
-from logweir.session import cut_lineage
+from logweir.session import cut_lineage, new_run_dir
+from logweir.sinks import storage
 from logweir.sources import tables
 
 SAMPLE_GROUP = "pv-counter"
@@ -19,8 +20,16 @@ def latest_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return off.latest_offsets(tables.log_records(spark, data_dir))
 
 
+def _saved(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a folder of its own and returns what was saved."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return storage.read_parquet(df.sparkSession, path, df.schema)
+
+
 def batch_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return off.batch_offset_ranges(tables.log_records(spark, data_dir))
+    """The offsets that each slot covers in each partition, saved for later commits."""
+    return _saved(off.batch_offset_ranges(tables.log_records(spark, data_dir)), "ranges")
 
 
 def current_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +61,13 @@ def unpositioned_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return off.bootstrap_offsets(
+    """Where each group starts in topics it never consumed, saved so that a restart starts there too."""
+    start = off.bootstrap_offsets(
         tables.job_settings(spark, data_dir),
         tables.offset_commits(spark, data_dir),
         tables.log_records(spark, data_dir),
     )
+    return _saved(start, "start_positions")
 
 
 def read_from_offsets(spark: SparkSession, data_dir: str, group_id: str = SAMPLE_GROUP, topic: str = SAMPLE_TOPIC) -> DataFrame:
@@ -82,7 +93,8 @@ def position_history(spark: SparkSession, data_dir: str, group_id: str = SAMPLE_
 def commit_offsets(spark: SparkSession, data_dir: str, group_id: str = SAMPLE_GROUP,
                    topic: str = SAMPLE_TOPIC, commit_every: int = DEFAULT_COMMIT_EVERY) -> DataFrame:
     """The positions published last under the commit cadence."""
-    return off.last_commit(position_history(spark, data_dir, group_id, topic, commit_every))
+    log = tables.log_records(spark, data_dir).where(F.col("topic") == topic)
+    return off.last_positions(cut_lineage(off.batch_offset_ranges(log)), commit_every, group_id)
 
 
 def replay_after_restart(spark: SparkSession, data_dir: str, group_id: str = SAMPLE_GROUP,

@@ -41,7 +41,7 @@ from logweir.sinks.relational import ParquetTable
 from logweir.sinks.tables import write_partitioned
 from logweir.sinks.text import TextFolders
 from logweir.sources.tables import LOG_RECORDS_SCHEMA
-from logweir.streaming.runner import run_until_caught_up, start_stream
+from logweir.streaming.runner import resolve_callable, run_until_caught_up, start_stream
 from logweir.streaming.source import KafkaSource, kafka_starting_offsets, kafka_stream, log_stream, with_slot
 
 ECHO_PREFIX = "process: "
@@ -436,7 +436,7 @@ def prepare_stream(spark: SparkSession, job: JobSettings, log_path: str, commits
 
 
 def run_job(spark: SparkSession, job: JobSettings, log_path: str | KafkaSource, commits: DataFrame | None,
-            run_dir: str, processor: Processor | None = None, max_files_per_trigger: int | None = None,
+            run_dir: str, processor: Processor | str | None = None, max_files_per_trigger: int | None = None,
             last_slot: int | None = None, collapse: bool | None = None, max_attempts: int = 1,
             partitions: DataFrame | None = None) -> JobRun:
     """Runs one application over everything available and returns its run.
@@ -445,10 +445,11 @@ def run_job(spark: SparkSession, job: JobSettings, log_path: str | KafkaSource,
     ``partitions`` (the broker's topic partitions) lets a Kafka start read
     unpositioned partitions of committed topics from their beginning. Calling
     it again with the same ``run_dir`` resumes from the checkpoint and never
-    re-applies finished micro-batches.
+    re-applies finished micro-batches. ``processor`` replaces the configured one;
+    it may be a dotted name, of a class for example.
     """
     paths = JobPaths(run_dir)
-    proc = processor if processor is not None else PROCESSORS[job.processor]()
+    proc = resolve_callable(processor) if processor is not None else PROCESSORS[job.processor]()
     if collapse is None:  # counts must not tell apart messages that differ in unreadable bytes only
         own_codec = charsets.canonical_charset(job.charset) not in ("UTF-8", "ISO-8859-1")
         collapse = own_codec and isinstance(proc, CountToCells)
@@ -462,7 +463,7 @@ def run_job(spark: SparkSession, job: JobSettings, log_path: str | KafkaSource,
 
 
 def start_job(spark: SparkSession, job: JobSettings, log_path: str | KafkaSource, commits: DataFrame | None,
-              run_dir: str, processor: Processor | None = None, collapse: bool | None = None,
+              run_dir: str, processor: Processor | str | None = None, collapse: bool | None = None,
               max_attempts: int = 1, partitions: DataFrame | None = None,
               max_files_per_trigger: int | None = None) -> tuple[JobRun, StreamingQuery]:
     """Starts one application on its trigger interval (``batch_seconds``) and returns
@@ -471,7 +472,7 @@ def start_job(spark: SparkSession, job: JobSettings, log_path: str | KafkaSource
     Restarting with the same ``run_dir`` resumes from the checkpoint.
     """
     paths = JobPaths(run_dir)
-    proc = processor if processor is not None else PROCESSORS[job.processor]()
+    proc = resolve_callable(processor) if processor is not None else PROCESSORS[job.processor]()
     if collapse is None:  # counts must not tell apart messages that differ in unreadable bytes only
         own_codec = charsets.canonical_charset(job.charset) not in ("UTF-8", "ISO-8859-1")
         collapse = own_codec and isinstance(proc, CountToCells)

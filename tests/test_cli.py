@@ -1,6 +1,6 @@
 """The command line runs reports and applications in the current session."""
 
-from logweir.__main__ import main
+from logweir.__main__ import main, start_live
 
 
 def test_report_and_single_app(spark, sf0001, capsys):
@@ -8,3 +8,12 @@ def test_report_and_single_app(spark, sf0001, capsys):
     assert "end_offset" in capsys.readouterr().out
     assert main(["jobs", sf0001, "--app", "student-loader"]) == 0
     assert "name" in capsys.readouterr().out
+
+
+def test_live_applications_run_side_by_side(spark, sf0001, scratch):
+    queries = start_live(spark, sf0001, state=scratch)
+    try:
+        assert len(queries) > 1 and all(q.isActive for q in queries)
+    finally:
+        for q in queries:
+            q.stop()

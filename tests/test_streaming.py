@@ -373,3 +373,11 @@ def test_results_do_not_depend_on_how_a_slot_is_split(spark, scratch):
             got += [sorted(map(tuple, run.output(spark).collect())), sorted(map(tuple, run.positions(spark).collect()))]
         found.append(got)
     assert found[0] == found[1] and all(found[0])
+
+
+def test_a_processor_can_be_named(spark, scratch):
+    log = os.path.join(scratch, "log")
+    write_archive(spark, log, {0: [("t", 0, 0, "m")]})
+    run = jobs.run_job(spark, count_job(mode="receiver"), log, None, os.path.join(scratch, "run"),
+                       processor="logweir.streaming.jobs.EchoToText")
+    assert [r.line for r in run.output(spark).collect()] == ["process: m"]
