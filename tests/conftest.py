@@ -45,3 +45,9 @@ def sf0001():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="logweir-case-", dir="/tmp")
+
+
+@pytest.fixture()
+def rows(spark):
+    """Builds a DataFrame from rows that a test invents."""
+    return lambda data, schema: spark.createDataFrame(data, schema)
