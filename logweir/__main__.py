@@ -18,13 +18,13 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.plans import counting, decoding, jobs, log_health, monitoring, positions, streams
+from logweir.plans import counting, decoding, jobs, landing, log_health, monitoring, positions, retention, streams, traffic
 from logweir.session import local_session, new_run_dir
 from logweir.sources import tables
 from logweir.streaming.jobs import start_job
 from logweir.streaming.source import KafkaSource
 
-REPORT_MODULES = (positions, log_health, counting, decoding, monitoring, streams)
+REPORT_MODULES = (positions, log_health, counting, decoding, monitoring, streams, traffic, landing, retention)
 
 
 def _session() -> SparkSession:

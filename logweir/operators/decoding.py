@@ -39,6 +39,16 @@ def distinct_records(log: DataFrame, *extra: str) -> DataFrame:
     return log.select(*cols).dropDuplicates(RECORD_KEY)
 
 
+def first_deliveries(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per record: ``batch_id`` and ``columns`` of its delivery with the smallest ``batch_id``.
+
+    A later delivery can be sound where the first was not, so filter by content
+    afterwards. Pass few columns, as they are shuffled.
+    """
+    first = F.min_by(F.struct("batch_id", *columns), "batch_id").alias("first")
+    return rows.groupBy(*RECORD_KEY).agg(first).select(*RECORD_KEY, "first.*")
+
+
 def with_event(df: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``headers``, ``body`` and ``envelope_error`` (null when well-formed)."""
     return (

@@ -12,19 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet",
+                      **options: str) -> None:
     """Writes ``df`` under ``path``, replacing just the partitions it contains."""
     (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", **options)
         .partitionBy(*partition_cols)
         .format(fmt)
         .save(path)
     )
-
-
-def append(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
-    writer = df.write.mode("append")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(path)

@@ -41,7 +41,8 @@ from logweir.sinks.relational import ParquetTable
 from logweir.sinks.tables import write_partitioned
 from logweir.sinks.text import TextFolders
 from logweir.sources.tables import LOG_RECORDS_SCHEMA
-from logweir.streaming.runner import resolve_callable, run_until_caught_up, start_stream
+from logweir.streaming.rows import RowHandler, handle_rows
+from logweir.streaming.runner import named_object, run_until_caught_up, start_stream
 from logweir.streaming.source import KafkaSource, kafka_starting_offsets, kafka_stream, log_stream, with_slot
 
 ECHO_PREFIX = "process: "
@@ -208,6 +209,22 @@ class EchoToText:
         return TextFolders(paths.text).read(spark)
 
 
+class HandledRows:
+    """Runs a row handler on every message and keeps the rows it returns."""
+
+    def __init__(self, handler: type[RowHandler]):
+        self.handler = handler
+
+    def __call__(self, good: DataFrame, ctx: BatchContext) -> None:
+        messages = good.select("batch_id", *dec.RECORD_KEY, "message")
+        out = handle_rows(messages, self.handler, self.handler.output_schema)
+        write_partitioned(out.withColumn("write_id", F.lit(ctx.write_id)), ctx.paths.handled, ["write_id"])
+
+    def output(self, spark: SparkSession, paths: JobPaths) -> DataFrame:
+        schema = f"{self.handler.output_schema}, write_id string"
+        return storage.read_parquet(spark, paths.handled, schema).drop("write_id")
+
+
 PROCESSORS: dict[str, Callable[[], Processor]] = {
     "count_to_cells": CountToCells,
     "delimited_to_jdbc": DelimitedToTable,
@@ -215,10 +232,25 @@ PROCESSORS: dict[str, Callable[[], Processor]] = {
 }
 
 
+def resolve_processor(job: JobSettings, processor: Processor | type[RowHandler] | str | None = None) -> Processor:
+    """The processor to run ``job`` with: its configured one, or the user's.
+
+    The user's is a function of a micro-batch and its context, a
+    :class:`~logweir.streaming.rows.RowHandler` class, or the dotted name of either.
+    """
+    if processor is None:
+        return PROCESSORS[job.processor]()
+    found = named_object(processor) if isinstance(processor, str) else processor
+    if isinstance(found, type) and issubclass(found, RowHandler):
+        return HandledRows(found)
+    return found() if isinstance(found, type) else found
+
+
 RANGES_SCHEMA = (
     "batch_id bigint, topic string, partition int, from_offset bigint, until_offset bigint, n_records bigint, "
     "write_id string"
 )
+START_SCHEMA = "topic string, partition int, next_offset bigint"
 QUARANTINE_SCHEMA = (
     "topic string, partition int, offset bigint, batch_id bigint, value binary, reason string, write_id string"
 )
@@ -261,7 +293,7 @@ def persisted_start_positions(spark: SparkSession, job: JobSettings, commits: Da
     path = paths.start_positions
     if not storage.is_complete(spark, path):
         start_positions(job, commits, log).write.mode("overwrite").parquet(path)
-    return spark.read.schema("topic string, partition int, next_offset bigint").parquet(path)
+    return spark.read.schema(START_SCHEMA).parquet(path)
 
 
 def publish_positions(spark: SparkSession, job: JobSettings, batch: DataFrame, paths: JobPaths, write_id: str) -> None:
@@ -380,6 +412,23 @@ class JobRun:
     def position_history(self, spark: SparkSession) -> DataFrame:
         return PositionStore(self.paths.positions).history(spark)
 
+    def start_positions(self, spark: SparkSession) -> DataFrame:
+        return storage.read_parquet(spark, self.paths.start_positions, START_SCHEMA)
+
+    def stored_positions(self, spark: SparkSession) -> DataFrame:
+        """Where the group stands now, as stored positions that another run can start from.
+
+        Partitions without a published position stand where the run started.
+        """
+        published = self.positions(spark).select("topic", "partition", "next_offset")
+        furthest = self.start_positions(spark).unionByName(published).groupBy("topic", "partition").agg(
+            F.max("next_offset").cast("string").alias("next_offset")
+        )
+        return furthest.select(
+            F.lit(self.job.group_id).alias("group_id"), "topic", "partition", "next_offset",
+            F.current_timestamp().alias("committed_at"), F.lit(0).alias("znode_version"),
+        )
+
     def quarantine(self, spark: SparkSession) -> DataFrame:
         return storage.read_parquet(spark, self.paths.quarantine, QUARANTINE_SCHEMA)
 
@@ -417,13 +466,17 @@ def prepare_kafka_stream(spark: SparkSession, job: JobSettings, source: KafkaSou
 
 def prepare_stream(spark: SparkSession, job: JobSettings, log_path: str, commits: DataFrame | None,
                    paths: JobPaths, max_files_per_trigger: int | None = None,
-                   last_slot: int | None = None) -> DataFrame:
+                   last_slot: int | None = None, first_slot: int | None = None) -> DataFrame:
     """The application's input stream, starting from its positions in direct mode."""
     stream = log_stream(spark, log_path, job.topics, max_files_per_trigger=max_files_per_trigger)
+    if first_slot is not None:
+        stream = stream.where(F.col("batch_id") >= F.lit(int(first_slot)))
     if last_slot is not None:
         stream = stream.where(F.col("batch_id") <= F.lit(int(last_slot)))
     if job.mode == "direct":
         log = spark.read.schema(LOG_RECORDS_SCHEMA).parquet(log_path)
+        if first_slot is not None:
+            log = log.where(F.col("batch_id") < F.lit(int(first_slot)))
         if commits is None:
             commits = spark.createDataFrame([], "group_id string, topic string, partition int, next_offset string, "
                                                 "committed_at timestamp, znode_version int")
@@ -438,25 +491,27 @@ def prepare_stream(spark: SparkSession, job: JobSettings, log_path: str, commits
 def run_job(spark: SparkSession, job: JobSettings, log_path: str | KafkaSource, commits: DataFrame | None,
             run_dir: str, processor: Processor | str | None = None, max_files_per_trigger: int | None = None,
             last_slot: int | None = None, collapse: bool | None = None, max_attempts: int = 1,
-            partitions: DataFrame | None = None) -> JobRun:
+            partitions: DataFrame | None = None, first_slot: int | None = None) -> JobRun:
     """Runs one application over everything available and returns its run.
 
     ``log_path`` is an archived log (folder or file) or a :class:`KafkaSource`;
     ``partitions`` (the broker's topic partitions) lets a Kafka start read
     unpositioned partitions of committed topics from their beginning. Calling
     it again with the same ``run_dir`` resumes from the checkpoint and never
-    re-applies finished micro-batches. ``processor`` replaces the configured one;
-    it may be a dotted name, of a class for example.
+    re-applies finished micro-batches. ``processor`` replaces the configured one
+    (see :func:`resolve_processor`). Of an archive, ``first_slot`` and
+    ``last_slot`` bound what is read; a new group starts at the end of what was
+    archived before ``first_slot``.
     """
     paths = JobPaths(run_dir)
-    proc = resolve_callable(processor) if processor is not None else PROCESSORS[job.processor]()
+    proc = resolve_processor(job, processor)
     if collapse is None:  # counts must not tell apart messages that differ in unreadable bytes only
         own_codec = charsets.canonical_charset(job.charset) not in ("UTF-8", "ISO-8859-1")
         collapse = own_codec and isinstance(proc, CountToCells)
     if isinstance(log_path, KafkaSource):
         stream = prepare_kafka_stream(spark, job, log_path, commits, partitions, paths)
     else:
-        stream = prepare_stream(spark, job, log_path, commits, paths, max_files_per_trigger, last_slot)
+        stream = prepare_stream(spark, job, log_path, commits, paths, max_files_per_trigger, last_slot, first_slot)
     on_batch = make_batch_function(spark, job, paths, proc, collapse, max_attempts)
     query = run_until_caught_up(stream, on_batch, paths.checkpoint)
     return JobRun(job, paths, proc, [p for p in query.recentProgress])
@@ -472,7 +527,7 @@ def start_job(spark: SparkSession, job: JobSettings, log_path: str | KafkaSource
     Restarting with the same ``run_dir`` resumes from the checkpoint.
     """
     paths = JobPaths(run_dir)
-    proc = resolve_callable(processor) if processor is not None else PROCESSORS[job.processor]()
+    proc = resolve_processor(job, processor)
     if collapse is None:  # counts must not tell apart messages that differ in unreadable bytes only
         own_codec = charsets.canonical_charset(job.charset) not in ("UTF-8", "ISO-8859-1")
         collapse = own_codec and isinstance(proc, CountToCells)

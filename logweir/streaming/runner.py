@@ -13,18 +13,23 @@ from logweir.streaming.source import with_slot
 BatchFunction = Callable[[DataFrame, int], None]
 
 
+def named_object(name: str):
+    """What a dotted path such as ``pkg.module.name`` names."""
+    module_name, _, attr = str(name).rpartition(".")
+    if not module_name:
+        raise ValueError(f"not a dotted name: {name!r}")
+    return getattr(importlib.import_module(module_name), attr)
+
+
 def resolve_callable(fn: Callable | str) -> Callable:
-    """A callable, or one named by a dotted path such as ``pkg.module.name``.
+    """A callable, or one named by a dotted path.
 
     A named class is instantiated with no arguments, like a configured
     processor class.
     """
     if callable(fn):
         return fn
-    module_name, _, attr = str(fn).rpartition(".")
-    if not module_name:
-        raise ValueError(f"not a dotted name: {fn!r}")
-    obj = getattr(importlib.import_module(module_name), attr)
+    obj = named_object(fn)
     if isinstance(obj, type):
         obj = obj()
     if not callable(obj):
