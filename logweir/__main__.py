@@ -43,14 +43,15 @@ def _report(name: str):
 
 
 def start_live(spark: SparkSession, folder: str, app: str | None = None, brokers: str | None = None,
-               state: str | None = None) -> list[StreamingQuery]:
+               state: str | None = None, options: dict[str, str] | None = None,
+               processor: str | None = None) -> list[StreamingQuery]:
     """Starts one application, or all valid ones side by side, and returns their queries."""
     chosen = [jobs.job_settings(spark, folder, app)] if app else filter(jobs.runnable, jobs.configured_jobs(spark, folder))
-    source = KafkaSource(brokers) if brokers else tables.table_path(folder, "log_records")
+    source = KafkaSource(brokers, options or {}) if brokers else tables.table_path(folder, "log_records")
     return [
         start_job(spark, job, source, tables.offset_commits(spark, folder),
                   os.path.join(state, job.app_name) if state else new_run_dir(spark, job.app_name),
-                  partitions=tables.topic_partitions(spark, folder))[1]
+                  processor=processor, partitions=tables.topic_partitions(spark, folder))[1]
         for job in chosen
     ]
 
@@ -63,21 +64,28 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--app", help="run only this application")
     run.add_argument("--live", action="store_true", help="keep the applications running on their trigger intervals")
     run.add_argument("--brokers", help="with --live, read from these Kafka brokers instead of the archive")
+    run.add_argument("--option", action="append", default=[], metavar="NAME=VALUE",
+                     help="with --brokers, an option of Spark's Kafka reader, e.g. kafka.security.protocol=SSL")
+    run.add_argument("--processor", help="with --app, the dotted name of a processor or row handler to run instead")
     run.add_argument("--state", help="folder that keeps each application's state, to resume from")
     rep = sub.add_parser("report", help="show a report")
     rep.add_argument("tables")
     rep.add_argument("name")
     rep.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
+    if args.command == "jobs" and args.processor and not args.app:
+        parser.error("--processor needs --app")
 
     spark = _session()
     if args.command == "jobs":
         if args.live:
-            start_live(spark, args.tables, args.app, args.brokers, args.state)
+            start_live(spark, args.tables, args.app, args.brokers, args.state,
+                       dict(o.split("=", 1) for o in args.option), args.processor)
             spark.streams.awaitAnyTermination()
         elif args.app:
             job = jobs.job_settings(spark, args.tables, args.app)
-            run_ = jobs.run_app(spark, args.tables, job, args.state and os.path.join(args.state, job.app_name))
+            run_ = jobs.run_app(spark, args.tables, job, args.state and os.path.join(args.state, job.app_name),
+                                processor=args.processor)
             run_.output(spark).show(truncate=False)
         else:
             jobs.run_configured_jobs(spark, args.tables).show(truncate=False)

@@ -436,32 +436,37 @@ class JobRun:
         return storage.read_parquet(spark, self.paths.ranges, RANGES_SCHEMA)
 
 
+def kafka_start(job: JobSettings, commits: DataFrame | None,
+                partitions: DataFrame | None) -> tuple[str, list[tuple[str, int, int]]]:
+    """``startingOffsets`` of a live start, and the stored positions it comes from.
+
+    In direct mode a group goes on from its stored positions, and starts topics
+    that it never committed at the latest offsets. Receiver mode starts at the
+    latest offsets. Everything collected has one row per topic or partition.
+    """
+    if job.mode != "direct" or commits is None:
+        return "latest", []
+    listed = F.col("topic").isin(list(job.topics))
+    mine = commits.where((F.col("group_id") == job.group_id) & listed)
+    committed = sorted(r.topic for r in mine.select("topic").distinct().collect())
+    stored = off.valid_positions(mine).select("topic", "partition", "next_offset")
+    rows = [tuple(r) for r in stored.collect()]
+    if not committed:
+        return "latest", rows
+    known = [] if partitions is None else [tuple(r) for r in partitions.where(listed).select("topic", "partition").collect()]
+    return kafka_starting_offsets(committed, rows, known, [t for t in job.topics if t not in committed]), rows
+
+
 def prepare_kafka_stream(spark: SparkSession, job: JobSettings, source: KafkaSource, commits: DataFrame | None,
                          partitions: DataFrame | None, paths: JobPaths) -> DataFrame:
-    """A live stream of the application's topics.
+    """A live stream of the application's topics; slots are the micro-batch ids.
 
-    In direct mode the saved start positions become ``startingOffsets`` (Spark
-    uses them only for a new checkpoint; afterwards the checkpoint decides), and
-    topics the group never committed start at the latest offsets. Receiver
-    mode starts at the latest offsets. Slots are the micro-batch ids.
+    Spark uses the starting offsets only for a new checkpoint; afterwards the
+    checkpoint decides.
     """
-    topics = list(job.topics)
-    starting = "latest"
-    if job.mode == "direct" and commits is not None:
-        mine = commits.where((F.col("group_id") == job.group_id) & F.col("topic").isin(topics))
-        committed = {r.topic for r in mine.select("topic").distinct().collect()}  # at most the listed topics
-        stored = off.valid_positions(mine).select("topic", "partition", "next_offset")
-        rows = [(r.topic, r.partition, r.next_offset) for r in stored.collect()]  # one row per partition
-        known = [] if partitions is None else [
-            (r.topic, r.partition)
-            for r in partitions.where(F.col("topic").isin(topics)).select("topic", "partition").collect()
-        ]
-        if committed:
-            fresh = [t for t in topics if t not in committed]
-            starting = kafka_starting_offsets(sorted(committed), rows, known, fresh)
-        spark.createDataFrame(rows, "topic string, partition int, next_offset bigint").write.mode(
-            "overwrite").parquet(paths.start_positions)
-    return kafka_stream(spark, source.bootstrap_servers, topics, starting, source.options)
+    starting, rows = kafka_start(job, commits, partitions)
+    spark.createDataFrame(rows, START_SCHEMA).write.mode("overwrite").parquet(paths.start_positions)
+    return kafka_stream(spark, source.bootstrap_servers, list(job.topics), starting, source.options)
 
 
 def prepare_stream(spark: SparkSession, job: JobSettings, log_path: str, commits: DataFrame | None,

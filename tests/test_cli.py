@@ -1,6 +1,12 @@
 """The command line runs reports and applications in the current session."""
 
+import json
+
 from logweir.__main__ import main, start_live
+from logweir.operators.offsets import group_positions
+from logweir.plans.jobs import start_live_job
+from logweir.sources import tables
+from logweir.streaming.source import KAFKA_EARLIEST
 
 
 def test_report_and_single_app(spark, sf0001, capsys):
@@ -17,3 +23,25 @@ def test_live_applications_run_side_by_side(spark, sf0001, scratch):
     finally:
         for q in queries:
             q.stop()
+
+
+def test_an_application_runs_with_a_named_processor(spark, sf0001, capsys):
+    name = "logweir.streaming.jobs.EchoToText"
+    assert main(["jobs", sf0001, "--app", "student-loader", "--processor", name]) == 0
+    assert "process: " in capsys.readouterr().out
+
+
+def test_live_starts_use_stored_positions_and_broker_options(spark, sf0001):
+    rows = start_live_job(spark, sf0001, "a:1,b:2", {"kafka.security.protocol": "SSL"}).collect()
+    options = {}
+    for r in rows:
+        options.setdefault(r.app_name, {})[r.option] = r.value
+    assert all(o["kafka.bootstrap.servers"] == "a:1,b:2" for o in options.values())
+    assert all(o["kafka.security.protocol"] == "SSL" for o in options.values())
+    assert options["echo-errors"]["startingOffsets"] == "latest"
+    start = json.loads(options["pv-counter"]["startingOffsets"])["web.access"]
+    stored = group_positions(tables.offset_commits(spark, sf0001), "pv-counter", "web.access").collect()
+    stored = {str(r.partition): r.next_offset for r in stored}
+    assert stored.items() <= start.items()
+    assert all(start[p] == KAFKA_EARLIEST for p in start.keys() - stored.keys())
+    assert "typo-job" not in options
