@@ -30,10 +30,10 @@ INLINE = set(
 # Elements that a new block ends when they are open, and those that a new one of the same kind ends.
 LINES, ITEMS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}, {"li", "dt", "dd", "tr", "td", "th", "option"}
 NOT_CONTENT = set(
-    "head nav footer aside form button select datalist dialog menu noscript template svg math canvas object video audio".split()
+    "head nav footer aside button select datalist dialog menu noscript template svg math canvas object video audio".split()
 )
-ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar form".split())
-# Words in a class or id that mark what is not the article itself.
+ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar".split())
+# Words in a class or id of what is seldom the article itself. Layouts are named after their parts as well.
 NAMES = set(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar navigation"
     " breadcrumb breadcrumbs sidebar widget footer masthead cookie cookies consent gdpr notice popup modal overlay newsletter"
@@ -44,43 +44,56 @@ NAMES = set(
 WHOLE, NAMES_OF_ARTICLES = {"html", "body", "main", "article"}, {"ad", "ads", "advert", "sponsored", "comment", "reply"}
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SIGNS = re.compile(r"[.,;:!?…。，、！？；：]")
+# Of these words, those for what others wrote: it may be longer than the article.
+NAMES_OF_OTHERS = set(
+    "ad ads adv advert adverts advertisement advertising sponsor sponsored comment comments commentlist disqus respond reply replies".split()
+)
+# Why an element may not be content, and how much text beside it, as a share of its own, is enough to do without it.
+LAYOUT, OTHERS, NEVER = 1, 2, 4
+ENOUGH = {OTHERS: 0.02, LAYOUT: 0.25}
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class _Element:
     """An open or closed element that blocks of text lie in."""
 
-    __slots__ = ("tag", "parent", "path", "skipped", "depth")
+    __slots__ = ("tag", "parent", "path", "doubt", "doubts", "name", "depth")
 
-    def __init__(self, tag: str, parent: _Element | None, skipped: bool):
+    def __init__(self, tag: str, parent: _Element | None, doubt: int = 0, attributes: str = ""):
         self.tag, self.parent = tag, parent
         self.path: str = f"{parent.path}/{tag}" if parent else tag
         self.depth: int = parent.depth + 1 if parent else 0
-        self.skipped = skipped or bool(parent and parent.skipped)
+        self.doubt = doubt
+        self.doubts: int = doubt | (parent.doubts if parent else 0)
+        # Elements of one kind, such as the replies of a thread, share a name.
+        self.name = (self.path, *(w for w in attributes.split() if not any(map(str.isdigit, w)))) if doubt else ()
 
 
-def _is_boilerplate(tag: str, attributes: str, parent: _Element) -> bool:
+def _doubt(tag: str, attributes: str, parent: _Element) -> int:
     if tag in NOT_CONTENT:
-        return True
+        return NEVER
     if tag == "header" and not any(f"/{t}" in parent.path for t in ("article", "main")):
-        return True
+        return NEVER
+    doubt = LAYOUT if tag == "form" else 0
     for name, *values, hidden in ATTRIBUTES.findall(attributes):
         value = "".join(values)
         name = name.lower()
         if hidden or name == "aria-hidden" and value.lower() == "true" or name == "style" and HIDDEN.search(value):
-            return True
+            return NEVER
         if name == "role" and value.lower() in ROLES:
-            return True
+            return NEVER
         if name in ("class", "id"):
             words = {part.lower() for part in NAME_PARTS.findall(value)}
-            if words & (NAMES if tag not in WHOLE else NAMES_OF_ARTICLES):
-                return True
-    return False
+            if words & (NAMES_OF_OTHERS if tag not in WHOLE else NAMES_OF_ARTICLES):
+                doubt = OTHERS
+            elif tag not in WHOLE and words & NAMES:
+                doubt = doubt or LAYOUT
+    return doubt
 
 
 def _blocks(page: str) -> list[tuple[_Element, str, int]]:
     """The page's blocks of text in order, each with its element and the length of its links."""
-    root = _Element("html", None, False)
+    root = _Element("html", None)
     here, blocks, text, links, in_link, at = root, [], [], 0, 0, 0
 
     def end_block() -> None:
@@ -93,7 +106,7 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
 
     def say(piece: str) -> None:
         nonlocal links
-        if piece and not here.skipped:
+        if piece and not here.doubts & NEVER:
             piece = html.unescape(piece)
             text.append(piece)
             links += len(piece) * (in_link > 0)
@@ -128,25 +141,14 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
             while here.tag in LINES or tag in ITEMS and here.tag == tag:
                 here = here.parent or root
             if tag not in VOID:
-                here = _Element(tag, here, _is_boilerplate(tag, attributes, here))
+                here = _Element(tag, here, _doubt(tag, attributes, here), attributes)
     say(page[at:])
     end_block()
     return blocks
 
 
-def main_text(page: str) -> str:
-    """The article of a page: its blocks in page order, joined by line feeds; empty if it has none.
-
-    Menus, forms, adverts, comments and the like go by the names of their elements,
-    roles and classes. What is left is weighed by tag path: text, less links, and
-    punctuation, per block of that path. The path's ratio is smoothed over
-    neighbouring blocks and fused with the punctuation's; blocks above a share of the
-    page's mean are content. The article is the smallest element that holds nearly
-    all of the content; all its blocks belong to it, short ones and headings as well.
-    """
-    blocks = _blocks(page)
-    if not blocks:
-        return ""
+def _weights(blocks: list[tuple[_Element, str, int]]) -> list[int]:
+    """The length of each block without its links; 0 if its tag path has too little text."""
     paths = defaultdict(lambda: [0, 0, 0])
     for element, text, links in blocks:
         total = paths[element.path]
@@ -154,16 +156,61 @@ def main_text(page: str) -> str:
         total[1] += max(0, len(text) - 2 * links)
         total[2] += len(SIGNS.findall(text)) * (2 * links < len(text))
     ratios = [(paths[e.path][1] / paths[e.path][0], paths[e.path][2] / paths[e.path][0]) for e, _, _ in blocks]
-    padded = [ratios[0], *ratios, ratios[-1]]
+    padded = [*ratios[:1], *ratios, *ratios[-1:]]
     fused = [
         (a[0] + 2 * b[0] + c[0]) / 4 * (1 + (a[1] + 2 * b[1] + c[1]) / 4)
         for a, b, c in zip(padded, padded[1:], padded[2:], strict=False)
     ]
-    least = sum(fused) / len(fused) / 4
+    least = sum(fused) / max(1, len(fused)) / 4
+    return [max(0, len(text) - 2 * links) * (score >= least) for (_, text, links), score in zip(blocks, fused, strict=True)]
+
+
+def _without_doubtful(blocks: list[tuple[_Element, str, int]], doubt: int) -> list[tuple[_Element, str, int]]:
+    """The blocks outside elements with this doubt, and those in such elements that hold most of the page's text."""
+    if not any(element.doubts & doubt for element, _, _ in blocks):
+        return blocks
+    weights, cleared = _weights(blocks), set()
+    while True:
+        names: list[tuple[str, ...]] = []  # of the outermost doubtful element around each block
+        held: dict[tuple[str, ...], int] = defaultdict(int)
+        titled = set()
+        for (element, _, _), weight in zip(blocks, weights, strict=True):
+            name: tuple[str, ...] = ()
+            title, up = False, element if element.doubts & doubt else None
+            while up:
+                if up.doubt == doubt and up.name not in cleared:
+                    name = up.name
+                    if title:
+                        titled.add(name)
+                title = title or up.tag in ("h1", "main")
+                up = up.parent
+            names.append(name)
+            held[name] += weight
+        beside = held.pop((), 0)
+        largest = max(held, key=held.__getitem__, default=())
+        most = held.get(largest, 0)
+        if not most or beside >= ENOUGH[doubt] * most and not (largest in titled and 2 * most > sum(weights)):
+            return [block for block, name in zip(blocks, names, strict=True) if not name]
+        cleared.add(largest)
+
+
+def main_text(page: str) -> str:
+    """The article of a page: its blocks in page order, joined by line feeds; empty if it has none.
+
+    Menus, hidden parts and the like are left out by element and role. What is left
+    is weighed by tag path: text, less links, and punctuation, per block of that
+    path. The path's ratio is smoothed over neighbouring blocks and fused with the
+    punctuation's; blocks above a share of the page's mean are content. Forms and
+    elements named like adverts, comments or sidebars are left out unless most of the
+    content is in them. The article is the smallest element that holds nearly all of
+    the content; all its blocks belong to it, short ones and headings as well.
+    """
+    blocks = _without_doubtful(_without_doubtful(_blocks(page), OTHERS), LAYOUT)
+    if not blocks:
+        return ""
     content: dict[_Element, float] = defaultdict(float)
     total = 0.0
-    for (element, text, links), score in zip(blocks, fused, strict=True):
-        weight = max(0, len(text) - 2 * links) * (score >= least)
+    for (element, _, _), weight in zip(blocks, _weights(blocks), strict=True):
         total += weight
         up: _Element | None = element
         while up:
