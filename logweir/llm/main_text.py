@@ -203,28 +203,41 @@ def main_text(page: str) -> str:
     punctuation's; blocks above a share of the page's mean are content. Forms and
     elements named like adverts, comments or sidebars are left out unless most of the
     content is in them. The article is the smallest element that holds nearly all of
-    the content; all its blocks belong to it, short ones and headings as well.
+    the content; all its blocks belong to it, short ones and headings as well. <article>
+    and <main> only settle its bounds, if they hold most of the content.
     """
     blocks = _without_doubtful(_without_doubtful(_blocks(page), OTHERS), LAYOUT)
     if not blocks:
         return ""
+    weights = _weights(blocks)
+    named = [_outermost_article(element) for element, _, _ in blocks]
+    if 2 * sum(w for w, n in zip(weights, named, strict=True) if n) > sum(weights):
+        weights = [w * (n is not None) for w, n in zip(weights, named, strict=True)]
     content: dict[_Element, float] = defaultdict(float)
     total = 0.0
-    for (element, _, _), weight in zip(blocks, _weights(blocks), strict=True):
+    for (element, _, _), weight in zip(blocks, weights, strict=True):
         total += weight
         up: _Element | None = element
         while up:
             content[up] += weight
             up = up.parent
-    named = [e for e in content if e.tag in ("article", "main") and content[e] > 0]
-    most = max((content[e] for e in named), default=0.0)
-    if most >= total / 4 or len(named) == 1:
-        holder = max(named, key=lambda e: (content[e] >= 0.9 * most, e.depth))
-    else:
-        holder = max(content, key=lambda e: (content[e] >= 0.9 * total, e.tag not in LINES | ITEMS, e.depth))
+    holder = max(content, key=lambda e: (content[e] >= 0.9 * total, e.tag not in LINES | ITEMS, e.depth))
+    up = holder
+    while up and up.tag not in ("article", "main"):
+        up = up.parent
+    holder = up or holder
     return "\n".join(text for element, text, _ in blocks if _within(element, holder))
 
 
+def _outermost_article(element: _Element | None) -> _Element | None:
+    found = None
+    while element:
+        if element.tag in ("article", "main"):
+            found = element
+        element = element.parent
+    return found
+
+
 def _within(element: _Element | None, holder: _Element) -> bool:
     while element and element.depth > holder.depth:
         element = element.parent
