@@ -202,31 +202,44 @@ def main_text(page: str) -> str:
     path. The path's ratio is smoothed over neighbouring blocks and fused with the
     punctuation's; blocks above a share of the page's mean are content. Forms and
     elements named like adverts, comments or sidebars are left out unless most of the
-    content is in them. The article is the smallest element that holds nearly all of
-    the content; all its blocks belong to it, short ones and headings as well. <article>
-    and <main> only settle its bounds, if they hold most of the content.
+    content is in them. The article is the smallest element that holds all of the
+    content, with headings and paragraphs right beside it; all its blocks belong to it,
+    short ones as well. <article> and <main> only settle its bounds: they are all of
+    it if they hold most of the content, and no part of it if they hold little.
     """
     blocks = _without_doubtful(_without_doubtful(_blocks(page), OTHERS), LAYOUT)
     if not blocks:
         return ""
     weights = _weights(blocks)
     named = [_outermost_article(element) for element, _, _ in blocks]
-    if 2 * sum(w for w, n in zip(weights, named, strict=True) if n) > sum(weights):
-        weights = [w * (n is not None) for w, n in zip(weights, named, strict=True)]
-    content: dict[_Element, float] = defaultdict(float)
-    total = 0.0
-    for (element, _, _), weight in zip(blocks, weights, strict=True):
-        total += weight
-        up: _Element | None = element
-        while up:
-            content[up] += weight
-            up = up.parent
-    holder = max(content, key=lambda e: (content[e] >= 0.9 * total, e.tag not in LINES | ITEMS, e.depth))
-    up = holder
+    share = sum(w for w, n in zip(weights, named, strict=True) if n) / max(1, sum(weights))
+    if max(share, 1 - share) > 0.75:  # else the article runs on outside of these elements
+        weights = [w * ((n is not None) == (share > 0.5)) for w, n in zip(weights, named, strict=True)]
+    content = [i for i, weight in enumerate(weights) if weight] or range(len(blocks))
+    holder = blocks[content[0]][0]
+    for i in content:
+        while not _within(blocks[i][0], holder):
+            holder = holder.parent or holder
+    while holder.parent and holder.tag in LINES | ITEMS:
+        holder = holder.parent
+    bounds = _outermost_article(holder)
+    up: _Element | None = holder
     while up and up.tag not in ("article", "main"):
         up = up.parent
     holder = up or holder
-    return "\n".join(text for element, text, _ in blocks if _within(element, holder))
+    inside = [i for i, (element, _, _) in enumerate(blocks) if _within(element, holder)]
+    first, last = inside[0], inside[-1]
+    # Headings and paragraphs beside the holder, up to the next list of links, are the article's title, lead and end.
+    for step, i in ((-1, first - 1), (1, last + 1)):
+        while 0 <= i < len(blocks) and 2 * blocks[i][2] < len(blocks[i][1]):
+            element = blocks[i][0]
+            around = element.parent
+            if element.tag != "p" and around and around.parent and around.parent.tag not in ("html", "body"):
+                around = around.parent  # titles often have a box of their own
+            if element.tag in LINES and around and _within(holder, around) and (not bounds or _within(element, bounds)):
+                first, last = min(first, i), max(last, i)
+            i += step
+    return "\n".join(text for _, text, _ in blocks[first : last + 1])
 
 
 def _outermost_article(element: _Element | None) -> _Element | None:
