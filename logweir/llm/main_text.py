@@ -19,18 +19,20 @@ MARKUP = re.compile(
     re.S,
 )
 ATTRIBUTES = re.compile(r"""(?:\b(class|id|role|style|aria-hidden)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))|(?<![\w-])(hidden)(?![\w-])""", re.I)
-# Elements whose content is not markup.
-RAW = {"script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp"}
+# Elements whose content is not markup, and the source of formulas, which pages do not show.
+RAW = {"script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp", "annotation", "annotation-xml"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that run within a line of text; all others begin and end a block.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label map mark nobr q rp rt ruby s samp"
-    " small span strike strong sub sup time tt u var wbr".split()
+    " small span strike strong sub sup time tt u var wbr"
+    " math maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow"
+    " ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 # Elements that a new block ends when they are open, and those that a new one of the same kind ends.
 LINES, ITEMS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}, {"li", "dt", "dd", "tr", "td", "th", "option"}
 NOT_CONTENT = set(
-    "head nav footer aside button select datalist dialog menu noscript template svg math canvas object video audio".split()
+    "head nav footer aside button select datalist dialog menu noscript template svg canvas object video audio".split()
 )
 ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar".split())
 # Words in a class or id of what is seldom the article itself. Layouts are named after their parts as well.
