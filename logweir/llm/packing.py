@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import string
+import unicodedata
 import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
@@ -146,7 +147,8 @@ class _Words:
         for word in set().union(*texts).difference(known):
             text = word.decode()
             stem = text.rstrip(SIGNS)
-            if stem.isalpha():
+            # Normal form or lower case may end a word in a mark, which the tokenizer joins with the signs.
+            if stem.isalpha() and (stem.isascii() or unicodedata.normalize("NFC", stem).lower().isalpha()):
                 plain = stem[0].lower() + stem[1:] if "A" <= stem[0] <= "Z" else stem
                 parts[word] = plain.encode(), text[len(stem) :]
                 if parts[word][0] not in known:

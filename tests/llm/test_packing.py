@@ -41,7 +41,7 @@ def test_documents_become_gapless_sequences(rows):
     from tokenizers import Tokenizer
 
     rng = random.Random(5)
-    words = ["The", "loweischaft,", "it's", "99", "...", "É", "éa.", "<|endoftext|>", "A b", "x" * 90, "word.", "́a"]
+    words = ["The", "loweischaft,", "it's", "99", "...", "É", "éa.", "<|endoftext|>", "A b", "x" * 90, "word.", "́a", "YENİ,", "ज\u095c,"]
     texts = [None, "", " \n", " ".join(rng.choice(words) for _ in range(900))]
     texts += [" ".join(rng.choice(words) for _ in range(rng.randint(1, 60))) for _ in range(60)]
     data = [(i, t, 0) for i, t in enumerate(texts)] + [(3, texts[3], 0), (None, "no key", 0)]
