@@ -19,6 +19,8 @@ from logweir.session import ship_package
 SAMPLE_VECTORS, LEAF_SAMPLE = 20_000, 160
 # Vectors of a leaf that one task compares with queries.
 CHUNK_VECTORS = 4096
+# Pairs of vectors that are compared at once in full precision, and how far apart rounding may put equal cosines.
+PAIRS, ROUNDING = 1 << 16, 1e-12
 
 
 class Forest:
@@ -151,11 +153,11 @@ def nearest_neighbours(
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                rows, ids = _rows(batch.column(1)), batch.column(0).to_numpy()
+                rows, ids, least = _rows(batch.column(1)), batch.column(0).to_numpy(), batch.column(2)
                 leaves = forest.leaves_of(_unit(rows))
                 data = [row.tobytes() for row in rows]
                 for tree in range(leaves.shape[1]):
-                    yield pa.RecordBatch.from_arrays([pa.array(leaves[:, tree]), pa.array(ids % chunks), pa.array(ids), pa.array(data)], names)
+                    yield pa.RecordBatch.from_arrays([pa.array(leaves[:, tree]), pa.array(ids % chunks), pa.array(ids), pa.array(data), least], [*names, "least"])
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,20 +170,27 @@ def nearest_neighbours(
     def compare(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(others):
-            theirs, ids = _matrix(others["data"]), others["class"].to_numpy()
+            theirs, ids, least = _matrix(others["data"]), others["class"].to_numpy(), others["least"].to_numpy()
             directions = _unit(theirs)
             for begin in range(0, len(queries), 256):
                 part = queries.iloc[begin : begin + 256]
                 mine = _matrix(part["data"])
-                near = np.argsort(-(_unit(mine) @ directions.T), axis=1, kind="stable")[:, : k + 2]
-                a, b = np.repeat(mine, near.shape[1], 0), theirs[near.ravel()]
-                cosine = np.einsum("ij,ij->i", a, b) / np.sqrt(np.einsum("ij,ij->i", a, a) * np.einsum("ij,ij->i", b, b))
-                found.append(pd.DataFrame({"asked": np.repeat(part["class"].to_numpy(), near.shape[1]), "class": ids[near.ravel()], "score": cosine}))
+                near = _unit(mine) @ directions.T
+                beyond = max(0, near.shape[1] - k - 2)
+                reached = np.partition(near, beyond, axis=1)[:, beyond, None] - ROUNDING
+                query, other = np.nonzero(near >= reached)
+                cosine = np.empty(len(query))
+                for at in range(0, len(query), PAIRS):
+                    a, b = mine[query[at : at + PAIRS]], theirs[other[at : at + PAIRS]]
+                    cosine[at : at + PAIRS] = np.einsum("ij,ij->i", a, b) / np.sqrt(np.einsum("ij,ij->i", a, a) * np.einsum("ij,ij->i", b, b))
+                order = np.lexsort((least[other], -cosine, query))  # ties go to the smaller key here as well
+                order = order[np.arange(len(query)) - np.searchsorted(query, query) < k + 2]
+                found.append(pd.DataFrame({"asked": part["class"].to_numpy()[query[order]], "class": ids[other[order]], "score": cosine[order]}))
         return pd.concat(found) if found else pd.DataFrame({"asked": [], "class": [], "score": []})
 
     names, schema = ["leaf", "part", "class", "data"], "leaf bigint, part bigint, class bigint, data binary"
     of_queries = distinct.join(asked.select("class").distinct(), "class", "left_semi").select("class", "vector").mapInArrow(probes, schema)
-    of_all = distinct.select("class", "vector").mapInArrow(members, schema)
+    of_all = distinct.select("class", "vector", F.col("keys")[0]).mapInArrow(members, f"{schema}, least bigint")
     scored = (
         of_queries.groupBy("leaf", "part")
         .cogroup(of_all.groupBy("leaf", "part"))

@@ -40,3 +40,9 @@ def test_odd_vectors(rows):
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in got] == [(0, i + 1, 301 + i, 1.0) for i in range(5)]
     assert [(r.query_id, r.vec_id) for r in search(rows, data[:1] + [(1, [0.0, 1.0])])] == [(0, 1)]
     assert search(rows, []) == []
+
+
+def test_ties_go_to_the_smaller_key(rows):
+    axes = np.eye(40).tolist()
+    got = search(rows, [(0, [1.0] * 40), *((40 - i, axis) for i, axis in enumerate(axes))])
+    assert [(r["rank"], r.vec_id) for r in got if r.query_id == 0] == [(i, i) for i in range(1, 6)]
