@@ -1,4 +1,4 @@
-"""Passages that several documents share, found with suffix trees that are split by prefix."""
+"""Passages that several documents share, found by sorting suffixes that are split by prefix."""
 
 from __future__ import annotations
 
