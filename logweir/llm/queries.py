@@ -17,13 +17,16 @@ from logweir.llm.packing import pack_documents
 from logweir.llm.passages import without_shared_passages
 from logweir.llm.simhash import near_duplicates
 from logweir.llm.staging import table
+from logweir.llm.token_counts import with_token_counts
 from logweir.llm.toxicity import fit_on, with_toxicity
 from logweir.llm.warc import read_archives, write_archives
+from logweir.llm.whitening import whiten
 
 TOXIC_SCORE = 0.3
 SHINGLE_WORDS, MAX_BITS = 3, 2
 SEQUENCE_TOKENS, END_OF_TEXT = 4096, 1
 MAX_PASSES = 2.0
+TOKEN_LIMIT = 2048
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -86,3 +89,15 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which copy of its text to keep."""
     groups = exact_groups(table(spark, folder, "documents"), "doc_id")
     return groups.select("doc_id", F.col("keep_key").alias("keep_id"), "group_size", "kept", "text_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 main components of all, each with variance 1."""
+    return whiten(table(spark, folder, "embeddings"), "vec_id", "embedding", components=16)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's length in bytes and tokens, and whether it exceeds the token limit."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
+    counted = with_token_counts(table(spark, folder, "documents").select("doc_id", "text"))
+    return counted.select("doc_id", size, "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
