@@ -28,6 +28,12 @@ class SlotClock:
 
 
 DEFAULT_CLOCK = SlotClock()
+SLOTS_PER_HOUR = 3600 // DEFAULT_CLOCK.slot_seconds
+
+
+def hour_no(batch_id: Column) -> Column:
+    """The hour of arrival that a slot lies in, counted from the first."""
+    return F.floor(batch_id / SLOTS_PER_HOUR)
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -9,6 +9,7 @@ from logweir.operators import offsets as off
 from logweir.operators.run_log import safe_through_slot, succeeded_slots
 from logweir.session import cut_lineage, new_run_dir
 from logweir.sinks import storage
+from logweir.sinks.archive import CompactArchive
 from logweir.sources import tables
 
 SAMPLE_GROUP = "pv-counter"
@@ -70,11 +71,19 @@ def bootstrap_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved(start, "start_positions")
 
 
-def read_from_offsets(spark: SparkSession, data_dir: str, group_id: str = SAMPLE_GROUP, topic: str = SAMPLE_TOPIC) -> DataFrame:
-    """A group's topic from its stored positions onward."""
-    log = tables.log_records(spark, data_dir).where(F.col("topic") == topic)
+def read_from_offsets(spark: SparkSession, data_dir: str, group_id: str = SAMPLE_GROUP, topic: str = SAMPLE_TOPIC,
+                      archive: str | None = None) -> DataFrame:
+    """A group's topic from its stored positions onward.
+
+    With the folder of a compact ``archive`` (see ``retention.compact_archive``) only
+    files that can hold such records are opened.
+    """
     positions = off.group_positions(tables.offset_commits(spark, data_dir), group_id, topic)
-    return off.read_from_positions(log, positions).select("topic", "partition", "offset", "batch_id", "value")
+    if archive:
+        rows = CompactArchive(archive).read_from(positions, topic)
+    else:
+        rows = off.read_from_positions(tables.log_records(spark, data_dir).where(F.col("topic") == topic), positions)
+    return rows.select("topic", "partition", "offset", "batch_id", "value")
 
 
 def position_history(spark: SparkSession, data_dir: str, group_id: str = SAMPLE_GROUP,

@@ -1,4 +1,4 @@
-"""Moving groups back in time, and removing what every group has read."""
+"""Care of the archive: moving groups back in time, removing what every group has read, merging small files."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logweir.operators import offsets as off
 from logweir.operators.joins import bounded_broadcast
 from logweir.session import cut_lineage, new_run_dir
+from logweir.sinks.archive import CompactArchive
 from logweir.sinks.tables import write_partitioned
 from logweir.sources import tables
 
@@ -87,6 +88,19 @@ def trim_consumed_log(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
+def compact_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merges the archive's many small files into few large ones by topic and hour, with an index.
+
+    The compact archive is kept in ``output``; running again adds what has arrived
+    since and leaves the rest alone. Reads from stored positions then open only the
+    files that they need: pass the folder to ``positions.read_from_offsets``. The
+    report is that index by partition and hour.
+    """
+    archive = CompactArchive(output or new_run_dir(spark, "compact"))
+    archive.update(tables.log_records(spark, data_dir))
+    return archive.hours(spark)
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the reports return.
 
 _POSITIONS_CTE = r"""
@@ -131,3 +145,9 @@ SELECT topic, "partition", keep_from, count(*) FILTER ("offset" < keep_from) AS
        count(*) FILTER ("offset" >= keep_from) AS kept_rows
 FROM log_records JOIN keep USING (topic, "partition") GROUP BY ALL
 """
+
+COMPACT_ARCHIVE_SQL = """
+SELECT topic, "partition", batch_id // 360 AS hour_no, min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) AS n_rows, CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS n_bytes
+FROM log_records GROUP BY ALL
+"""

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.queries import normalized_query
-from logweir.functions.slots import seconds_between
+from logweir.functions.slots import hour_no, seconds_between
 from logweir.operators import decoding as dec
 from logweir.sources import tables
 
 SILENCE_MINUTES = 30
 RATE_MINUTES = 10
 WINDOWS_BEFORE = 6
-SLOTS_PER_HOUR = 360
 TOP_QUERIES = 100
 REQUEST_TOPIC, ERROR_TOPIC, QUERY_TOPIC = "web.access", "app.error", "search.query"
 
@@ -82,7 +81,7 @@ def trending_queries(spark: SparkSession, data_dir: str, top: int = TOP_QUERIES)
     """
     log = dec.for_topics(tables.log_records(spark, data_dir), [QUERY_TOPIC])
     bodies = dec.with_body(log).withColumn("body", F.when(F.col("envelope_error").isNull(), F.col("body")))
-    hour = F.floor(F.col("batch_id") / SLOTS_PER_HOUR).alias("hour_no")
+    hour = hour_no(F.col("batch_id")).alias("hour_no")
     typed = dec.first_deliveries(bodies, "body").where("body is not null").groupBy(hour, "body").agg(F.count(F.lit(1)).alias("n"))
     queries = typed.select("hour_no", normalized_query("body").alias("query"), "n").where("query is not null")
     # Each count stands in its own hour and, as the count before, in the next one.
