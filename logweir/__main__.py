@@ -44,12 +44,12 @@ def _report(name: str):
 
 def start_live(spark: SparkSession, folder: str, app: str | None = None, brokers: str | None = None,
                state: str | None = None, options: dict[str, str] | None = None,
-               processor: str | None = None) -> list[StreamingQuery]:
+               processor: str | None = None, positions: str | None = None) -> list[StreamingQuery]:
     """Starts one application, or all valid ones side by side, and returns their queries."""
     chosen = [jobs.job_settings(spark, folder, app)] if app else filter(jobs.runnable, jobs.configured_jobs(spark, folder))
     source = KafkaSource(brokers, options or {}) if brokers else tables.table_path(folder, "log_records")
     return [
-        start_job(spark, job, source, tables.offset_commits(spark, folder),
+        start_job(spark, job, source, tables.offset_commits(spark, folder, positions),
                   os.path.join(state, job.app_name) if state else new_run_dir(spark, job.app_name),
                   processor=processor, partitions=tables.topic_partitions(spark, folder))[1]
         for job in chosen
@@ -68,6 +68,8 @@ def main(argv: list[str] | None = None) -> int:
                      help="with --brokers, an option of Spark's Kafka reader, e.g. kafka.security.protocol=SSL")
     run.add_argument("--processor", help="with --app, the dotted name of a processor or row handler to run instead")
     run.add_argument("--state", help="folder that keeps each application's state, to resume from")
+    run.add_argument("--positions", help="folder of stored positions to start from, such as a rewind or an earlier run wrote; "
+                     "runs that end store there how far they got")
     rep = sub.add_parser("report", help="show a report")
     rep.add_argument("tables")
     rep.add_argument("name")
@@ -80,15 +82,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "jobs":
         if args.live:
             start_live(spark, args.tables, args.app, args.brokers, args.state,
-                       dict(o.split("=", 1) for o in args.option), args.processor)
+                       dict(o.split("=", 1) for o in args.option), args.processor, args.positions)
             spark.streams.awaitAnyTermination()
         elif args.app:
             job = jobs.job_settings(spark, args.tables, args.app)
             run_ = jobs.run_app(spark, args.tables, job, args.state and os.path.join(args.state, job.app_name),
-                                processor=args.processor)
+                                args.positions, processor=args.processor)
             run_.output(spark).show(truncate=False)
         else:
-            jobs.run_configured_jobs(spark, args.tables).show(truncate=False)
+            jobs.run_configured_jobs(spark, args.tables, args.positions).show(truncate=False)
     else:
         _report(args.name)(spark, args.tables).show(args.rows, truncate=False)
     return 0

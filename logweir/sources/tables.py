@@ -113,7 +113,10 @@ def topic_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_partitions")
 
 
-def offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_commits(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Stored positions: those kept with the tables, or those in ``path``, as a rewind or an earlier run left them."""
+    if path:
+        return spark.read.schema(OFFSET_COMMITS_SCHEMA).parquet(path)
     return read_table(spark, data_dir, "offset_commits")
 
 
