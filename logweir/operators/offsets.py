@@ -43,6 +43,46 @@ def partition_bounds(log: DataFrame) -> DataFrame:
     )
 
 
+def positions_at_slot(log: DataFrame, slot: int) -> DataFrame:
+    """``topic, partition, next_offset`` from which every row of ``slot`` and later ones is read.
+
+    Partitions without such rows stand at their end. Repeated deliveries can lie far
+    back, so some rows of earlier slots may be read as well.
+    """
+    later = F.min(F.when(F.col("batch_id") >= slot, F.col("offset")))
+    return log.groupBy(*PARTITION_KEY).agg(F.coalesce(later, F.max("offset") + 1).alias("next_offset"))
+
+
+def first_positions(commits: DataFrame, partitions: DataFrame, log: DataFrame, group_id: str, topics: list[str]) -> DataFrame:
+    """``topic, partition, next_offset`` for each of the broker's ``partitions`` without a usable position.
+
+    A topic that the group never read starts at its end, so that nothing old is
+    processed. In a topic that it has read, a partition without a position is new,
+    and all its records are. The log is read only for topics of the first kind.
+    """
+    mine = commits.where((F.col("group_id") == group_id) & F.col("topic").isin(topics))
+    read = [r.topic for r in mine.select("topic").distinct().collect()]  # at most the given topics
+    missing = partitions.where(F.col("topic").isin(topics)).select(*PARTITION_KEY).distinct().join(
+        valid_positions(mine), PARTITION_KEY, "left_anti"
+    )
+    ends = log.where(F.col("topic").isin([t for t in topics if t not in read])).groupBy(*PARTITION_KEY).agg(
+        (F.max("offset") + 1).alias("next_offset")
+    )
+    return missing.join(ends, PARTITION_KEY, "left").select(*PARTITION_KEY, F.coalesce("next_offset", F.lit(0)).cast("bigint").alias("next_offset"))
+
+
+def next_versions(commits: DataFrame, group_id: str, positions: DataFrame) -> DataFrame:
+    """Rows to add to stored positions so that ``group_id`` stands at ``positions``; none where it does already."""
+    now = current_positions(commits.where(F.col("group_id") == group_id)).select(
+        *PARTITION_KEY, F.col("next_offset").alias("_now"), F.col("znode_version").alias("_version")
+    )
+    moved = positions.join(now, PARTITION_KEY, "left").where(~F.col("_now").eqNullSafe(F.col("next_offset")))
+    return moved.select(
+        F.lit(group_id).alias("group_id"), *PARTITION_KEY, F.col("next_offset").cast("string").alias("next_offset"),
+        F.current_timestamp().alias("committed_at"), F.coalesce(F.col("_version") + 1, F.lit(0)).alias("znode_version"),
+    )
+
+
 def batch_offset_ranges(log: DataFrame) -> DataFrame:
     """Half-open offset range and deliveries each slot took from each partition."""
     return log.groupBy("batch_id", *PARTITION_KEY).agg(
