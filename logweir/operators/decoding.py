@@ -39,6 +39,16 @@ def distinct_records(log: DataFrame, *extra: str) -> DataFrame:
     return log.select(*cols).dropDuplicates(RECORD_KEY)
 
 
+def counted_once(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per record with ``columns``, whatever its deliveries.
+
+    For reports: decode first, so that the few figures they need are shuffled to
+    drop the repeats, and not the payloads. Filter by content afterwards, as
+    deliveries of a record may differ.
+    """
+    return deliveries.select(*RECORD_KEY, *columns).dropDuplicates(RECORD_KEY)
+
+
 def first_deliveries(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per record: ``batch_id`` and ``columns`` of its delivery with the smallest ``batch_id``.
 
@@ -104,19 +114,18 @@ def select_messages(deliveries: DataFrame, charset: str | None = charsets.DEFAUL
     )
 
 
-def malformed_envelopes(records: DataFrame) -> DataFrame:
+def malformed_envelopes(deliveries: DataFrame) -> DataFrame:
     """Records whose payload is not an envelope, with the first problem found."""
-    return (
-        with_body(records)
-        .where(F.col("envelope_error").isNotNull())
-        .select(*RECORD_KEY, "value", F.col("envelope_error").alias("reason"))
-    )
+    is_bad = F.col("envelope_error").isNotNull()
+    found = counted_once(with_body(deliveries), F.when(is_bad, F.col("value")).alias("value"), F.col("envelope_error").alias("reason"))
+    return found.where(F.col("reason").isNotNull())
 
 
 def header_key_stats(events: DataFrame) -> DataFrame:
     """Per topic and header key: records having it and distinct values it takes."""
     return (
-        events.where(F.col("envelope_error").isNull())
+        counted_once(events, "headers", "envelope_error")
+        .where(F.col("envelope_error").isNull())
         .select("topic", F.explode("headers").alias("header_key", "header_value"))
         .groupBy("topic", "header_key")
         .agg(
@@ -130,7 +139,7 @@ def host_volume(events: DataFrame) -> DataFrame:
     """Records and body bytes per topic and ``host`` header (exact case)."""
     host = F.when(F.col("envelope_error").isNull(), F.col("headers").getItem("host"))
     return (
-        events.select("topic", host.alias("host"), F.coalesce(F.octet_length("body"), F.lit(0)).alias("n"))
+        counted_once(events, host.alias("host"), F.coalesce(F.octet_length("body"), F.lit(0)).alias("n"))
         .groupBy("topic", "host")
         .agg(F.count(F.lit(1)).alias("n_records"), F.sum("n").cast("bigint").alias("body_bytes"))
     )
@@ -142,13 +151,12 @@ def replacement_char_counts(bodies: DataFrame, charset_names: Iterable[str]) ->
     One scan computes every charset's flags; the result is unpivoted afterwards.
     """
     names = list(charset_names)
-    ok = bodies.where(F.col("envelope_error").isNull())
     flags = [
         (~charsets.is_clean_text("body", cs)).cast("int").alias(f"_bad{i}") for i, cs in enumerate(names)
     ]
-    per_topic = ok.select("topic", (F.octet_length("body") == 0).cast("int").alias("_empty"), *flags).groupBy(
-        "topic"
-    ).agg(
+    per_topic = counted_once(
+        bodies, "envelope_error", (F.octet_length("body") == 0).cast("int").alias("_empty"), *flags
+    ).where(F.col("envelope_error").isNull()).groupBy("topic").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.sum("_empty").alias("n_empty"),
         *[F.sum(f"_bad{i}").alias(f"_bad{i}") for i in range(len(names))],
@@ -170,16 +178,16 @@ def replacement_char_counts(bodies: DataFrame, charset_names: Iterable[str]) ->
     )
 
 
-def payload_lengths(records: DataFrame, raw_topics: Iterable[str] = RAW_TOPICS) -> DataFrame:
+def payload_lengths(deliveries: DataFrame, raw_topics: Iterable[str] = RAW_TOPICS) -> DataFrame:
     """``topic, length``: body bytes of well-formed envelopes, value bytes of raw
     topics; malformed and null payloads are left out."""
     raw = list(raw_topics)
     is_raw = F.col("topic").isin(raw)
-    decoded = with_body(records.withColumn("_env", F.when(~is_raw, F.col("value"))), "_env")
+    decoded = with_body(deliveries.withColumn("_env", F.when(~is_raw, F.col("value"))), "_env")
     length = F.when(is_raw, F.octet_length("value")).otherwise(
         F.when(F.col("envelope_error").isNull(), F.octet_length("body"))
     )
-    return decoded.select("topic", length.cast("bigint").alias("length")).where(F.col("length").isNotNull())
+    return counted_once(decoded, length.cast("bigint").alias("length")).where(F.col("length").isNotNull())
 
 
 def body_length_stats(lengths: DataFrame) -> DataFrame:

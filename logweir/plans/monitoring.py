@@ -21,15 +21,13 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     their first arrival slot; bytes are the payload sizes (0 for null values).
     """
     log = dec.for_topics(tables.log_records(spark, data_dir), dec.ENVELOPE_TOPICS)
-    first = log.groupBy(*dec.RECORD_KEY).agg(F.min(F.struct("batch_id", "value")).alias("_f")).select(
-        *dec.RECORD_KEY, F.col("_f.batch_id").alias("batch_id"), F.col("_f.value").alias("value")
-    )
-    bad = dec.with_body(first).where(F.col("envelope_error").isNotNull())
+    sized = dec.with_body(log).withColumn("n_bytes", F.coalesce(F.octet_length("value"), F.lit(0)))
+    bad = dec.first_deliveries(sized, "n_bytes", "envelope_error").where(F.col("envelope_error").isNotNull())
     slot_ms = DEFAULT_CLOCK.start_ms(F.col("batch_id"))
     hour = F.timestamp_millis(F.floor(slot_ms / F.lit(HOUR_MS)) * F.lit(HOUR_MS))
     return bad.groupBy("topic", hour.alias("hour_start"), F.col("envelope_error").alias("reason")).agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint").alias("payload_bytes"),
+        F.sum("n_bytes").cast("bigint").alias("payload_bytes"),
     )
 
 

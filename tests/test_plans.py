@@ -3,6 +3,8 @@
 import pytest
 
 from logweir.operators import counting, decoding, log_health, offsets
+from logweir.plans import decoding as plans
+from logweir.plans import monitoring
 from logweir.sources import tables
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -60,3 +62,19 @@ def test_validation_splits_rows_in_one_pass(spark, sf001):
     plan = plan_of(valid)
     assert plan.count("ArrowEvalPython") == 1
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("report", [
+    "header_key_stats", "host_volume", "replacement_char_counts", "body_length_stats", "approx_body_length_quantiles", "quarantine_summary",
+])
+def test_reports_shuffle_no_payloads(spark, sf001, report):
+    build = getattr(plans, report, None) or getattr(monitoring, report)
+    shuffled = []
+    todo = [build(spark, sf001)._jdf.queryExecution().sparkPlan()]
+    while todo:
+        node = todo.pop()
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        todo += children
+        if "Aggregate" in node.nodeName():  # rows are shuffled between partial and final aggregates
+            shuffled += [a.split("#")[0] for child in children for a in child.output().mkString(" ").split()]
+    assert shuffled and not {"value", "body", "_event"} & set(shuffled)
