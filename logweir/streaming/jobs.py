@@ -296,7 +296,34 @@ def persisted_start_positions(spark: SparkSession, job: JobSettings, commits: Da
     return spark.read.schema(START_SCHEMA).parquet(path)
 
 
-def publish_positions(spark: SparkSession, job: JobSettings, batch: DataFrame, paths: JobPaths, write_id: str) -> None:
+@dataclass
+class Unpublished:
+    """The micro-batch that published last and those since, whose ranges the next commit is made of.
+
+    Kept between micro-batches, so that folders are listed only after a start.
+    """
+
+    previous: str | None = None
+    writes: list[str] | None = None
+
+    def add(self, spark: SparkSession, paths: JobPaths, write_id: str) -> DataFrame:
+        """Adds a micro-batch; returns the ranges since the last one that published, its own included."""
+        if self.writes is None:
+            self.previous = PositionStore(paths.positions).latest_write_before(spark, write_id)
+            names = sorted(n.removeprefix("write_id=") for n in storage.child_names(spark, paths.ranges) if n.startswith("write_id="))
+            self.writes = [n for n in names if (self.previous or "") <= n < write_id]
+        self.writes.append(write_id)
+        folders = [os.path.join(paths.ranges, f"write_id={w}") for w in self.writes]
+        return spark.read.schema(RANGES_SCHEMA).option("basePath", paths.ranges).parquet(*folders)
+
+    def published(self, spark: SparkSession, paths: JobPaths, write_id: str) -> None:
+        """Starts anew from a micro-batch, if it had anything to publish."""
+        if storage.exists(spark, os.path.join(paths.positions, f"write_id={write_id}")):
+            self.previous, self.writes = write_id, [write_id]
+
+
+def publish_positions(spark: SparkSession, job: JobSettings, batch: DataFrame, paths: JobPaths, write_id: str,
+                      unpublished: Unpublished) -> None:
     """Saves this micro-batch's ranges, then publishes the commits its slots complete.
 
     Slot numbering and cadence are derived from saved state, so they carry over
@@ -307,11 +334,11 @@ def publish_positions(spark: SparkSession, job: JobSettings, batch: DataFrame, p
     ranges = off.batch_offset_ranges(batch).withColumn("write_id", F.lit(write_id))
     write_partitioned(ranges, paths.ranges, ["write_id"])
     store = PositionStore(paths.positions)
-    all_ranges = spark.read.schema(RANGES_SCHEMA).parquet(paths.ranges)
+    all_ranges = unpublished.add(spark, paths, write_id)
     here = batch.select(F.col("batch_id").alias("commit_batch_id")).distinct()
     # Only the last micro-batch that published is read: its last commit lists
     # every partition read so far, and later ranges sit in later folders.
-    previous = store.latest_write_before(spark, write_id)
+    previous = unpublished.previous
     n = max(int(job.commit_every), 1)
     again = None
     if previous is None:
@@ -336,10 +363,12 @@ def publish_positions(spark: SparkSession, job: JobSettings, batch: DataFrame, p
     if tail.select("batch_id").distinct().count() < n:  # fewer than N slots since the last commit: none is due
         if again is not None:
             store.publish(again, write_id)
+            unpublished.published(spark, paths, write_id)
         return
     due = off.position_history(tail, job.commit_every, job.group_id, first_k=first_k, base=base)
     due = due.join(here, "commit_batch_id", "left_semi").select(*HISTORY_COLUMNS)
     store.publish(due if again is None else due.unionByName(again), write_id)
+    unpublished.published(spark, paths, write_id)
 
 
 # ---------------------------------------------------------------- running
@@ -366,6 +395,8 @@ def make_batch_function(spark: SparkSession, job: JobSettings, paths: JobPaths,
         finally:
             decoded.unpersist()
 
+    unpublished = Unpublished()
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = with_slot(batch, batch_id).select(*LOG_RECORDS_SCHEMA.fieldNames())
         if batch.isEmpty():
@@ -381,7 +412,7 @@ def make_batch_function(spark: SparkSession, job: JobSettings, paths: JobPaths,
                     if attempt >= max_attempts:
                         raise
             if job.mode == "direct":
-                publish_positions(spark, job, batch, paths, write_id)
+                publish_positions(spark, job, batch, paths, write_id, unpublished)
         finally:
             batch.unpersist()
 

@@ -381,3 +381,20 @@ def test_a_processor_can_be_named(spark, scratch):
     run = jobs.run_job(spark, count_job(mode="receiver"), log, None, os.path.join(scratch, "run"),
                        processor="logweir.streaming.jobs.EchoToText")
     assert [r.line for r in run.output(spark).collect()] == ["process: m"]
+
+
+def test_publishing_lists_folders_only_after_a_start(spark, scratch, monkeypatch):
+    from logweir.sinks import storage
+
+    listed = []
+    list_names = storage.child_names
+    monkeypatch.setattr(storage, "child_names", lambda spark, path: listed.append(path) or list_names(spark, path))
+    log, run_dir = os.path.join(scratch, "log"), os.path.join(scratch, "run")
+    for first in (0, 7):  # the second run goes on in the middle of a commit
+        write_archive(spark, log, {s: [("t", s % 2, s, "a")] for s in range(first, first + 7)}, first=first)
+        run = jobs.run_job(spark, count_job(commit_every=3), log, from_start(spark), run_dir, max_files_per_trigger=1)
+        assert len(listed) <= 2 and set(listed) <= {run.paths.ranges, run.paths.positions}
+        listed.clear()
+    commits = {(r.commit_no, r.commit_batch_id, r.partition, r.next_offset) for r in run.position_history(spark).collect()}
+    expected = {(c, slot, p, slot + 1 - (slot % 2 != p)) for c, slot in enumerate((2, 5, 8, 11)) for p in (0, 1)}
+    assert commits == expected
