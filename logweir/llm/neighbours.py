@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from logweir.llm.staging import numbered, staged
+from logweir.llm.staging import hash_sample, numbered, staged
 from logweir.session import ship_package
 
 # Vectors that the trees are built on, chosen by a hash, and how many of them a leaf may hold.
@@ -144,10 +144,11 @@ def nearest_neighbours(
     )
     asked = staged(usable.where(is_query).distinct().join(distinct, "vector").select(F.col(key).alias("query_id"), "class"), "queries")
 
-    sample = distinct.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(SAMPLE_VECTORS).toPandas()["vector"]
+    n_distinct = distinct.count()
+    sample = hash_sample(distinct.select("vector"), SAMPLE_VECTORS, n_distinct, "vector").toPandas()["vector"]
     points = _unit(np.array(sample.tolist())) if len(sample) else np.zeros((0, 1))
     forest = Forest(points, trees, LEAF_SAMPLE, seed)
-    per_leaf = distinct.count() * trees / max(1, forest.leaves)
+    per_leaf = n_distinct * trees / max(1, forest.leaves)
     chunks = max(1, round(2 * per_leaf / CHUNK_VECTORS))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ TOKEN = "<u4"
 # Signs that are tokenised apart from letters before them.
 SIGNS = string.punctuation.replace("'", "")
 # Different words after which a worker forgets their token ids and starts anew.
-WORDS_KEPT, SEEN_SLOTS = 600_000, 1 << 24
+WORDS_KEPT, SEEN_SLOTS = 400_000, 1 << 24
 
 
 class Placement(NamedTuple):
@@ -177,11 +177,11 @@ def _words(path: str) -> _Words:
     return _Words(path)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
     words, end, task = _words(tokenizer), np.array([end_id], TOKEN).tobytes(), TaskContext.get().partitionId()
     seen, width = [0] * (capacity + 1), capacity * len(np.zeros(1, TOKEN).tobytes())
     for part in slices(batches):
-        out = []
+        out, cuts = [], []
         texts = [(text or b"").split() for text in utf8(part.column(1))]
         for key, ids in zip(part.column(0).to_pylist(), words.ids_of(texts), strict=True):
             ids += end
@@ -190,10 +190,16 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capa
                 n = len(cut) * capacity // width
                 out.append((key, piece, piece * capacity, n, zlib.crc32(cut), task, seen[n]))
                 seen[n] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(c) if i else pa.array(c, pa.int64()) for i, c in enumerate(zip(*out, strict=True))], PIECE_NAMES)
+                if with_ids:
+                    cuts.append(cut)
+        columns = [pa.array(c) if i else pa.array(c, pa.int64()) for i, c in enumerate(zip(*out, strict=True))]
+        if with_ids:
+            ends = np.cumsum([0, *(row[3] for row in out)], dtype=np.int32)
+            columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(cuts), "<i4")))
+        yield pa.RecordBatch.from_arrays(columns, PIECE_NAMES[: len(columns)])
 
 
-PIECE_NAMES = ["key", "piece", "start", "length", "ids_crc32", "task", "rank_in_task"]
+PIECE_NAMES = ["key", "piece", "start", "length", "ids_crc32", "task", "rank_in_task", "ids"]
 PIECE_SCHEMA = "key bigint, piece bigint, start bigint, length bigint, ids_crc32 bigint, task bigint, rank_in_task bigint"
 
 
@@ -207,7 +213,9 @@ def _placed(batches: Iterator[pa.RecordBatch], plan: np.ndarray) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "sequence_id", "offset"])
 
 
-def pack_documents(docs: DataFrame, key: str, capacity: int, end_id: int, tokenizer: str | None = None) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, key: str, capacity: int, end_id: int, tokenizer: str | None = None, with_ids: bool = False
+) -> DataFrame:
     """Packs all documents into as few sequences of at most ``capacity`` tokens as best fit finds.
 
     ``docs`` needs the columns ``key`` (long) and ``text``; others are ignored. A
@@ -219,16 +227,19 @@ def pack_documents(docs: DataFrame, key: str, capacity: int, end_id: int, tokeni
     tokenise each word for itself, in any case of letters. Returns per piece:
     ``key``, ``piece`` (from 0), ``start`` (ids before it), ``length``,
     ``ids_crc32`` (of its little-endian 32-bit ids), ``sequence_id`` and
-    ``offset`` (its place there; sequences have no gaps).
+    ``offset`` (its place there; sequences have no gaps); ``with_ids`` adds the token
+    ``ids`` themselves.
 
     Rows with equal keys are packed as documents of their own. The driver sees only how many pieces there are of each length;
     which piece goes where follows from its number among those of its length.
     """
     ship_package(docs.sparkSession)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ids, ids_schema = (["ids"], ", ids array<int>") if with_ids else ([], "")
     pieces = staged(
         docs.select(F.col(key).cast("bigint").alias("key"), F.col("text").cast("string")).mapInArrow(
-            partial(_pieces, tokenizer=path, end_id=end_id, capacity=capacity), PIECE_SCHEMA
+            partial(_pieces, tokenizer=path, end_id=end_id, capacity=capacity, with_ids=with_ids),
+            PIECE_SCHEMA + ids_schema,
         ),
         "pieces",
     )
@@ -241,10 +252,10 @@ def pack_documents(docs: DataFrame, key: str, capacity: int, end_id: int, tokeni
     earlier = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
     firsts = staged(per_task.select("length", "task", earlier.alias("first")), "piece-ranks")
     ranked = pieces.join(firsts, ["length", "task"]).select(
-        "key", "piece", "start", "length", "ids_crc32", (F.col("first") + F.col("rank_in_task")).alias("rank")
+        "key", "piece", "start", "length", "ids_crc32", *ids, (F.col("first") + F.col("rank_in_task")).alias("rank")
     )
     placed = ranked.mapInArrow(
         partial(_placed, plan=plan),
-        "key bigint, piece bigint, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint",
+        f"key bigint, piece bigint, start bigint, length bigint, ids_crc32 bigint{ids_schema}, sequence_id bigint, offset bigint",
     )
     return placed.select(F.col("key").alias(key), F.col("piece").cast("int"), *placed.columns[2:])

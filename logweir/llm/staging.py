@@ -35,6 +35,17 @@ def numbered(df: DataFrame, row: str, name: str) -> DataFrame:
     return staged(df.withColumn(row, F.monotonically_increasing_id()), name)
 
 
+def hash_sample(df: DataFrame, n: int, total: int, *columns: str) -> DataFrame:
+    """``n`` of about ``total`` rows, or all if there are fewer, chosen by a hash of ``columns``.
+
+    Tasks send their best rows to the driver before those are merged. So only rows
+    with a low hash take part: about 2 ``n``, however many tasks there are.
+    """
+    chosen = F.xxhash64(*columns)
+    highest = min((1 << 63) - 1, int(2 * n / max(1, total) * (1 << 63)))
+    return df.where(F.shiftrightunsigned(chosen, 1) <= highest).orderBy(chosen, *columns).limit(n)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The batches cut into pieces of at most ``rows`` rows."""
     for batch in batches:

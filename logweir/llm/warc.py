@@ -16,7 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.staging import slices, staged, utf8
+from logweir.llm.staging import hash_sample, slices, staged, utf8
 from logweir.session import new_run_dir, ship_package
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -40,12 +40,8 @@ def sha1_base32(payload: bytes) -> str:
 
 def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary from a bounded sample of pages, chosen by a hash; empty if they are too few to train one."""
-    sample = (
-        pages.where("length(html) > 0")
-        .select(F.substring("html", 1, TRAINING_CHARS).alias("html"))
-        .orderBy(F.xxhash64("html"), "html")
-        .limit(TRAINING_PAGES)
-    )
+    begins = pages.where("length(html) > 0").select("page_id", F.substring("html", 1, TRAINING_CHARS).alias("html"))
+    sample = hash_sample(begins, TRAINING_PAGES, pages.count(), "page_id", "html")
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [r["html"].encode() for r in sample.collect()]).as_bytes()
     except (zstandard.ZstdError, ValueError):
