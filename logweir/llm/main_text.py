@@ -59,11 +59,15 @@ HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 class _Element:
     """An open or closed element that blocks of text lie in."""
 
-    __slots__ = ("tag", "parent", "path", "doubt", "doubts", "name", "depth")
+    __slots__ = ("tag", "parent", "paths", "path", "in_article", "in_body", "doubt", "doubts", "name", "depth")
 
     def __init__(self, tag: str, parent: _Element | None, doubt: int = 0, attributes: str = ""):
         self.tag, self.parent = tag, parent
-        self.path: str = f"{parent.path}/{tag}" if parent else tag
+        # A path is a number that follows from the parent's and the tag, so that deep pages need no long paths.
+        self.paths: dict[tuple[int, str], int] = parent.paths if parent else {}
+        self.path: int = self.paths.setdefault((parent.path if parent else -1, tag), len(self.paths))
+        self.in_article: bool = tag in ("article", "main") or bool(parent and parent.in_article)
+        self.in_body: bool = tag == "body" or bool(parent and parent.in_body)
         self.depth: int = parent.depth + 1 if parent else 0
         self.doubt = doubt
         self.doubts: int = doubt | (parent.doubts if parent else 0)
@@ -74,7 +78,7 @@ class _Element:
 def _doubt(tag: str, attributes: str, parent: _Element) -> int:
     if tag in NOT_CONTENT:
         return NEVER
-    if tag == "header" and not any(f"/{t}" in parent.path for t in ("article", "main")):
+    if tag == "header" and not parent.in_article:
         return NEVER
     doubt = LAYOUT if tag == "form" else 0
     for name, *values, hidden in ATTRIBUTES.findall(attributes):
@@ -135,7 +139,7 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
             if up and up.parent and not (tag in LINES | ITEMS and up.depth < here.depth - 1 and here.tag not in LINES | ITEMS):
                 end_block()
                 here, in_link = up.parent, 0
-        elif tag in ("html", "body") and tag in here.path:
+        elif tag == "html" or tag == "body" and here.in_body:
             continue
         else:
             end_block()
@@ -215,8 +219,8 @@ def main_text(page: str) -> str:
     weights = _weights(blocks)
     named = [_outermost_article(element) for element, _, _ in blocks]
     share = sum(w for w, n in zip(weights, named, strict=True) if n) / max(1, sum(weights))
-    if max(share, 1 - share) > 0.75:  # else the article runs on outside of these elements
-        weights = [w * ((n is not None) == (share > 0.5)) for w, n in zip(weights, named, strict=True)]
+    if not 0.25 <= share <= 0.4:  # else the article runs on outside of these elements
+        weights = [w * ((n is not None) == (share > 0.4)) for w, n in zip(weights, named, strict=True)]
     content = [i for i, weight in enumerate(weights) if weight] or range(len(blocks))
     holder = blocks[content[0]][0]
     for i in content:
