@@ -26,7 +26,7 @@ TOKEN = "<u4"
 # Signs that are tokenised apart from letters before them.
 SIGNS = string.punctuation.replace("'", "")
 # Different words after which a worker forgets their token ids and starts anew.
-WORDS_KEPT, SEEN_SLOTS = 400_000, 1 << 24
+WORDS_KEPT, SEEN_SLOTS = 600_000, 1 << 24
 
 
 class Placement(NamedTuple):
@@ -133,13 +133,13 @@ class _Words:
             parts = [np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, TOKEN).tobytes() for w in words]
         self.known.update(zip(map(str.encode, words), parts, strict=True))
 
-    def ids_of(self, texts: list[list[bytes]]) -> list[bytes]:
+    def ids_of(self, texts: list[list[bytes]], kept: int = WORDS_KEPT) -> list[bytes]:
         """The ids of each text, given as its words.
 
         A word is remembered from the second call on that has it, since most new
         words never come back.
         """
-        if len(self.known) > WORDS_KEPT:
+        if len(self.known) > kept:
             self.known.clear()
         known, before = self.known, len(self.known)
         # Letters and the signs after them, and letters in either case, have the same tokens apart as together.
@@ -177,13 +177,13 @@ def _words(path: str) -> _Words:
     return _Words(path)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int, with_ids: bool, kept: int) -> Iterator[pa.RecordBatch]:
     words, end, task = _words(tokenizer), np.array([end_id], TOKEN).tobytes(), TaskContext.get().partitionId()
     seen, width = [0] * (capacity + 1), capacity * len(np.zeros(1, TOKEN).tobytes())
     for part in slices(batches):
         out, cuts = [], []
         texts = [(text or b"").split() for text in utf8(part.column(1))]
-        for key, ids in zip(part.column(0).to_pylist(), words.ids_of(texts), strict=True):
+        for key, ids in zip(part.column(0).to_pylist(), words.ids_of(texts, kept), strict=True):
             ids += end
             for piece, begin in enumerate(range(0, len(ids), width)):
                 cut = ids[begin : begin + width]
@@ -214,7 +214,8 @@ def _placed(batches: Iterator[pa.RecordBatch], plan: np.ndarray) -> Iterator[pa.
 
 
 def pack_documents(
-    docs: DataFrame, key: str, capacity: int, end_id: int, tokenizer: str | None = None, with_ids: bool = False
+    docs: DataFrame, key: str, capacity: int, end_id: int, tokenizer: str | None = None, with_ids: bool = False,
+    words_kept: int = WORDS_KEPT,
 ) -> DataFrame:
     """Packs all documents into as few sequences of at most ``capacity`` tokens as best fit finds.
 
@@ -228,7 +229,8 @@ def pack_documents(
     ``key``, ``piece`` (from 0), ``start`` (ids before it), ``length``,
     ``ids_crc32`` (of its little-endian 32-bit ids), ``sequence_id`` and
     ``offset`` (its place there; sequences have no gaps); ``with_ids`` adds the token
-    ``ids`` themselves.
+    ``ids`` themselves. A worker remembers the ids of up to ``words_kept`` words, at
+    some 200 bytes each.
 
     Rows with equal keys are packed as documents of their own. The driver sees only how many pieces there are of each length;
     which piece goes where follows from its number among those of its length.
@@ -238,7 +240,7 @@ def pack_documents(
     ids, ids_schema = (["ids"], ", ids array<int>") if with_ids else ([], "")
     pieces = staged(
         docs.select(F.col(key).cast("bigint").alias("key"), F.col("text").cast("string")).mapInArrow(
-            partial(_pieces, tokenizer=path, end_id=end_id, capacity=capacity, with_ids=with_ids),
+            partial(_pieces, tokenizer=path, end_id=end_id, capacity=capacity, with_ids=with_ids, kept=words_kept),
             PIECE_SCHEMA + ids_schema,
         ),
         "pieces",
