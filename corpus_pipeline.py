@@ -13,6 +13,9 @@ from logweir.llm.simhash import near_duplicates
 from logweir.llm.staging import numbered, staged, table
 from logweir.llm.toxicity import fit_on, with_toxicity
 
+# Less than packing alone would take: the executors' memory has grown by the earlier stages.
+WORDS_KEPT = 200_000
+
 
 def _new_name(docs: DataFrame, name: str) -> str:
     """``name``, or a longer one if ``docs`` has such a column."""
@@ -72,7 +75,7 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A null or empty text is an end token. Rows with equal ``doc_id`` are packed one by one.
     """
-    return pack_documents(docs, "doc_id", SEQUENCE_TOKENS, END_OF_TEXT, with_ids=True)
+    return pack_documents(docs, "doc_id", SEQUENCE_TOKENS, END_OF_TEXT, with_ids=True, words_kept=WORDS_KEPT)
 
 
 STAGES = [
