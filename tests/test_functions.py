@@ -65,13 +65,15 @@ def test_starting_offsets_json():
     assert json.loads(text) == {"t": {"0": 23, "1": -2}, "u": {"0": 5}}
 
 
-def test_merge_statement_binds_through_staging():
-    sql = JdbcTable("jdbc:x", "student").merge_statement("student_stage_1", ["topic", "offset", "name"], ["topic", "offset"])
-    assert sql == (
-        "MERGE INTO student t USING student_stage_1 s ON t.topic = s.topic AND t.offset = s.offset "
-        "WHEN MATCHED THEN UPDATE SET name = s.name "
-        "WHEN NOT MATCHED THEN INSERT (topic, offset, name) VALUES (s.topic, s.offset, s.name)"
-    )
+@pytest.mark.parametrize(("database", "expected"), [
+    ("mysql", "INSERT INTO log (`partition`, `name`) SELECT s.`partition`, s.`name` FROM stage s ON DUPLICATE KEY UPDATE `name` = s.`name`"),
+    ("postgresql", 'INSERT INTO log ("partition", "name") SELECT s."partition", s."name" FROM stage s WHERE true '
+                   'ON CONFLICT ("partition") DO UPDATE SET "name" = excluded."name"'),
+    ("oracle", 'MERGE INTO log t USING stage s ON (t."partition" = s."partition") WHEN MATCHED THEN UPDATE SET "name" = s."name" '
+               'WHEN NOT MATCHED THEN INSERT ("partition", "name") VALUES (s."partition", s."name")'),
+])
+def test_upserts_are_in_the_databases_own_sql(database, expected):
+    assert JdbcTable(f"jdbc:{database}://host/db", "log").merge_statement("stage", ["partition", "name"], ["partition"]) == expected
 
 
 def test_kafka_start_reads_unpositioned_partitions_from_beginning():
