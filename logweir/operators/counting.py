@@ -18,6 +18,8 @@ from logweir.session import cut_lineage
 CELL_KEY = ["row_key", "family", "qualifier"]
 DEFAULT_FAMILY = "cf"
 DEFAULT_QUALIFIER = "pv"
+# Messages that a sketch tracks: counts are off by at most 0.035 % of all rows.
+TRACKED_MESSAGES = 10_000
 
 
 def count_messages(messages: DataFrame) -> DataFrame:
@@ -225,18 +227,32 @@ def approx_distinct_per_batch(bodies: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
-def heavy_hitters(messages: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """Messages making up more than ``min_share`` of all rows, with their share.
+def message_sketches(messages: DataFrame, *by: str, tracked: int = TRACKED_MESSAGES) -> DataFrame:
+    """``by``, ``n`` and ``sketch``: each group's rows and a sketch of its frequent messages.
 
-    Counts are merged with map-side partial aggregation, so only one partial
-    count per message and task crosses the shuffle. The counts are checkpointed
-    once; the total is then a single scalar read from them.
+    A sketch has a bounded size, whatever the number of distinct messages, and sketches can be
+    merged: saved by hour, say, they answer for any span of hours without the messages.
+    All sketches to be merged need the same ``tracked``.
     """
-    counts = messages.groupBy("message").agg(F.count(F.lit(1)).alias("n"))
-    counts = cut_lineage(counts)
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("n") > F.lit(total * min_share)).select(
-        "message",
-        F.col("n").cast("double").alias("est_count"),
-        (F.col("n") / F.lit(float(total))).cast("double").alias("share"),
+    sketch = F.call_function("approx_top_k_accumulate", F.col("message"), F.lit(tracked))
+    return messages.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), sketch.alias("sketch"))
+
+
+def heavy_hitters(sketches: DataFrame, min_share: float = 0.005, tracked: int = TRACKED_MESSAGES) -> DataFrame:
+    """Messages making up more than ``min_share`` of all rows that ``message_sketches`` saw, with their share.
+
+    A count is never below the true one, so none of these messages is missed, and
+    at most 3.5 / ``tracked`` of all rows above it.
+    """
+    merged = sketches.where("n > 0").groupBy(F.lit(0)).agg(  # no group without rows, which could not be merged
+        F.sum("n").alias("total"), F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch")
+    )
+    most = min(tracked, int(2 / min_share) + 1)  # no more messages can have such a share
+    found = merged.select(
+        "total", F.explode(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))).alias("found")
+    )
+    return found.where(F.col("found.count") > F.col("total") * min_share).select(
+        F.col("found.item").alias("message"),
+        F.col("found.count").cast("double").alias("est_count"),
+        (F.col("found.count") / F.col("total")).cast("double").alias("share"),
     )

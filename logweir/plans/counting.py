@@ -77,7 +77,8 @@ def approx_distinct_messages_per_batch(spark: SparkSession, data_dir: str) -> Da
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
-    return cnt.heavy_hitters(topic_messages(spark, data_dir), min_share)
+    """The topic's messages with more than ``min_share`` of its traffic, from sketches of a bounded size."""
+    return cnt.heavy_hitters(cnt.message_sketches(topic_messages(spark, data_dir)), min_share)
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the cell-store

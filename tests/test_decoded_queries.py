@@ -1,5 +1,6 @@
 """Decode-dependent queries compared with plain-Python versions on the test tables."""
 
+import collections
 import os
 
 import brute_force as bf
@@ -8,6 +9,7 @@ from comparison import normalized_rows
 from conftest import data_root
 
 from logweir.functions.charsets import collapse_replacements
+from logweir.operators import counting as counting_ops
 from logweir.plans import counting, decoding, jobs, streams
 
 
@@ -131,6 +133,22 @@ def test_heavy_hitters(spark, sf001):
         assert abs(est - counts[m]) <= 0.001 * total
 
 
+def test_sketches_saved_apart_answer_together(spark, scratch):
+    """A third of all rows is one message, and nearly all others differ."""
+    rows = spark.range(60_000).selectExpr(
+        "id % 7 as hour", "case when id % 3 = 0 then 'a' when id % 100 = 1 then 'b' else cast(id as string) end as message"
+    )
+    counting_ops.message_sketches(rows, "hour").write.parquet(f"{scratch}/sketches")
+    saved = spark.read.parquet(f"{scratch}/sketches")
+    for hours in ("true", "hour < 3"):
+        counts = collections.Counter(r.message for r in rows.where(hours).collect())
+        got = counting_ops.heavy_hitters(saved.where(hours)).collect()
+        assert {r.message for r in got} == {"a", "b"}
+        assert all(0 <= r.est_count - counts[r.message] <= 0.001 * counts.total() for r in got)
+    assert counting_ops.heavy_hitters(saved.where("false")).collect() == []
+    assert counting_ops.heavy_hitters(counting_ops.message_sketches(rows.where("false"))).collect() == []
+
+
 def test_approx_distinct(spark, sf001):
     exact = {}
     for r in bf.log(sf001):
