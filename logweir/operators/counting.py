@@ -244,7 +244,7 @@ def heavy_hitters(sketches: DataFrame, min_share: float = 0.005, tracked: int =
     A count is never below the true one, so none of these messages is missed, and
     at most 3.5 / ``tracked`` of all rows above it.
     """
-    merged = sketches.where("n > 0").groupBy(F.lit(0)).agg(  # no group without rows, which could not be merged
+    merged = sketches.where("n > 0").groupBy(F.lit("all")).agg(  # no group without rows, which could not be merged
         F.sum("n").alias("total"), F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch")
     )
     most = min(tracked, int(2 / min_share) + 1)  # no more messages can have such a share
