@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -15,8 +16,12 @@ from pyspark.sql.window import Window
 from logweir.llm.staging import hash_sample, numbered, staged
 from logweir.session import ship_package
 
-# Vectors that the trees are built on, chosen by a hash, and how many of them a leaf may hold.
-SAMPLE_VECTORS, LEAF_SAMPLE = 20_000, 160
+# Vectors that the trees are built on, chosen by a hash, and how many of them a leaf holds at least.
+SAMPLE_VECTORS, LEAF_SAMPLE = 40_000, 4
+# Vectors of the whole table that a leaf is to hold, as long as the sample allows.
+LEAF_VECTORS = 100
+# Sampled vectors whose neighbours tell how many leaves a query needs.
+TRIALS = 256
 # Vectors of a leaf that one task compares with queries.
 CHUNK_VECTORS = 4096
 # Pairs of vectors that are compared at once in full precision, and how far apart rounding may put equal cosines.
@@ -24,63 +29,75 @@ PAIRS, ROUNDING = 1 << 16, 1e-12
 
 
 class Forest:
-    """Trees of planes. Every node has a normal and an offset; a child below 0 is the leaf ``-child - 1``."""
+    """Trees of planes over directions of unit length.
 
-    def __init__(self, sample: np.ndarray, trees: int, leaf_size: int, seed: int):
-        self._normals: list[np.ndarray] = []
-        self._offsets: list[float] = []
-        self._children: list[list[int]] = []
-        self.leaves = 0
+    All planes of one level of a tree have the same normal, the difference of two sampled
+    vectors, and each has the median of its node as offset. So a plane takes one number,
+    and trees can be deep. Leaves are numbered from 0 through all trees.
+    """
+
+    def __init__(self, sample: np.ndarray, trees: int, leaves: int, seed: int):
         random = np.random.default_rng(seed)
-        self.roots = [self._grow(sample, leaf_size, random) for _ in range(trees)]
-        self.normals = np.array(self._normals or np.zeros((1, sample.shape[1])))
-        self.offsets, self.children = np.array(self._offsets or [0.0]), np.array(self._children or [[-1, -1]])
-        del self._normals, self._offsets, self._children
-
-    def _grow(self, points: np.ndarray, leaf_size: int, random: np.random.Generator) -> int:
-        if len(points) > leaf_size:
-            for _ in range(3):
-                a, b = points[random.choice(len(points), 2, replace=False)]
-                sides = points @ (a - b)
-                offset = float(np.median(sides))
-                right = sides > offset
-                if right.any():
-                    node = len(self._normals)
-                    self._normals.append(a - b)
-                    self._offsets.append(offset)
-                    self._children.append([0, 0])
-                    self._children[node] = [self._grow(points[~right], leaf_size, random), self._grow(points[right], leaf_size, random)]
-                    return node
-        self.leaves += 1
-        return -self.leaves
+        self.depth = max(0, leaves.bit_length() - 1) if len(sample) else 0
+        self.trees, self.width = trees, 1 << self.depth
+        pairs = random.integers(0, max(1, len(sample)), (2, trees, self.depth))
+        normals = sample[pairs[0]] - sample[pairs[1]] if self.depth else np.zeros((trees, 0, sample.shape[1]))
+        same = ~normals.any(axis=2)
+        normals[same] = random.standard_normal((int(same.sum()), sample.shape[1]))
+        self.normals = normals / np.linalg.norm(normals, axis=2, keepdims=True)
+        self.offsets = np.zeros((trees, self.width))  # of node n of level l at 2**l + n
+        for tree in range(trees):
+            node = np.ones(len(sample), np.int64)
+            for level in range(self.depth):
+                along = sample @ self.normals[tree, level]
+                order = np.lexsort((along, node))
+                ids, begin, count = np.unique(node[order], return_index=True, return_counts=True)
+                self.offsets[tree, ids] = along[order[begin + (count - 1) // 2]]
+                node = 2 * node + (along > self.offsets[tree, node])
 
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf of each point in each tree."""
-        found = np.empty((len(points), len(self.roots)), np.int64)
-        for tree, root in enumerate(self.roots):
-            at = np.full(len(points), root)
-            while (inner := np.flatnonzero(at >= 0)).size:
-                nodes = at[inner]
-                right = np.einsum("ij,ij->i", points[inner], self.normals[nodes]) > self.offsets[nodes]
-                at[inner] = self.children[nodes, right.astype(int)]
-            found[:, tree] = -at - 1
+        found = np.empty((len(points), self.trees), np.int64)
+        for tree in range(self.trees):
+            node = np.ones(len(points), np.int64)
+            for along in (points @ self.normals[tree].T).T:
+                node = 2 * node + (along > self.offsets[tree, node])
+            found[:, tree] = node - self.width + tree * self.width
         return found
 
-    def search(self, point: np.ndarray, leaves: int) -> list[int]:
-        """The ``leaves`` nearest leaves of all trees: one queue holds the branches of every tree,
-        and the next is the one whose worst plane is missed by the least."""
-        queue = [(-np.inf, root) for root in self.roots]
-        heapq.heapify(queue)
-        found: list[int] = []
-        while queue and len(found) < leaves:
-            miss, node = heapq.heappop(queue)
-            while node >= 0:
-                side = float(self.normals[node] @ point) - self.offsets[node]
-                near, far = self.children[node, int(side > 0)], self.children[node, int(side <= 0)]
-                heapq.heappush(queue, (max(miss, abs(side)), int(far)))
-                node = int(near)
-            found.append(-node - 1)
-        return found
+    def search(self, point: np.ndarray) -> Iterator[int]:
+        """All leaves, the nearest first: one queue holds the branches of every tree, and the
+        next is the one whose planes are missed by the least sum of squares."""
+        along = (self.normals @ point).tolist()
+        queue = [(0.0, tree, 1, 0) for tree in range(self.trees)]
+        while queue:
+            miss, tree, node, level = heapq.heappop(queue)
+            while level < self.depth:
+                side = along[tree][level] - self.offsets[tree, node]
+                level += 1
+                heapq.heappush(queue, (miss + side * side, tree, 2 * node + int(side <= 0), level))
+                node = 2 * node + int(side > 0)
+            yield node - self.width + tree * self.width
+
+    def leaves_needed(self, sample: np.ndarray, k: int, recall: float, seed: int) -> int:
+        """How many leaves find this share of the ``k`` nearest sampled vectors of sampled vectors.
+
+        Among all vectors of a larger table the nearest are nearer, so they need no more.
+        """
+        trials = np.random.default_rng(seed).permutation(len(sample))[:TRIALS]
+        leaves, needed = self.leaves_of(sample), []
+        for trial in trials:
+            near = sample @ sample[trial]
+            near[trial] = -np.inf
+            others = np.argsort(-near)[: min(k, len(sample) - 1)]
+            missing = {int(other): set(leaves[other].tolist()) for other in others}
+            for n, leaf in enumerate(self.search(sample[trial]), start=1):
+                for other in [o for o, theirs in missing.items() if leaf in theirs]:
+                    del missing[other]
+                    needed.append(n)
+                if not missing:
+                    break
+        return int(np.quantile(needed, recall, method="higher")) if needed else self.trees
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -114,7 +131,7 @@ def nearest_neighbours(
     key: str = "vec_id",
     column: str = "embedding",
     trees: int = 8,
-    search_leaves: int = 128,
+    recall: float = 0.95,
     seed: int = 7,
 ) -> DataFrame:
     """For each row that ``is_query`` (over ``key``) selects, the ``k`` nearest others found, by cosine.
@@ -126,11 +143,11 @@ def nearest_neighbours(
     several vectors is searched with each.
 
     The trees are built on ``SAMPLE_VECTORS`` vectors, and every vector is put into
-    its leaf in each tree. A query takes the ``search_leaves`` leaves that a common
-    queue over all trees finds, and is compared exactly with all vectors there.
-    The defaults find over 95 % of the neighbours even of random vectors in 64
-    dimensions, where no direction helps the search and most vectors are compared;
-    clustered vectors need far fewer leaves.
+    its leaf in each tree. A query takes the nearest leaves that a common queue over all
+    trees finds, and is compared exactly with all vectors there. How many leaves, the
+    sample tells: as many as find the share ``recall`` of the neighbours within it. So
+    clustered vectors take few leaves, and random ones, where no direction helps the
+    search, take many; their share of all leaves falls as the table grows.
     Equal vectors are one until the end, where the ``k`` + 1 smallest keys of each are
     enough, so that copies can't fill a leaf; a large leaf is compared in parts.
     """
@@ -147,8 +164,9 @@ def nearest_neighbours(
     n_distinct = distinct.count()
     sample = hash_sample(distinct.select("vector"), SAMPLE_VECTORS, n_distinct, "vector").toPandas()["vector"]
     points = _unit(np.array(sample.tolist())) if len(sample) else np.zeros((0, 1))
-    forest = Forest(points, trees, LEAF_SAMPLE, seed)
-    per_leaf = n_distinct * trees / max(1, forest.leaves)
+    forest = Forest(points, trees, min(n_distinct // LEAF_VECTORS, len(points) // LEAF_SAMPLE), seed)
+    search_leaves = forest.leaves_needed(points, k, recall, seed)
+    per_leaf = n_distinct / forest.width
     chunks = max(1, round(2 * per_leaf / CHUNK_VECTORS))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +181,7 @@ def nearest_neighbours(
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for n, row in zip(batch.column(0).to_pylist(), _rows(batch.column(1)) if batch.num_rows else (), strict=True):
-                found = forest.search(row / np.linalg.norm(row), search_leaves)
+                found = list(islice(forest.search(row / np.linalg.norm(row)), search_leaves))
                 leaves, parts = np.repeat(found, chunks), np.tile(np.arange(chunks), len(found))
                 columns = [pa.array(leaves), pa.array(parts), pa.array([n] * len(leaves)), pa.array([row.tobytes()] * len(leaves))]
                 yield pa.RecordBatch.from_arrays(columns, names)

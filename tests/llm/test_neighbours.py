@@ -1,9 +1,12 @@
 """Recall and exact scores of nearest neighbours, on random vectors."""
 
+from itertools import islice
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from logweir.llm.neighbours import nearest_neighbours
+from logweir.llm.neighbours import LEAF_VECTORS, Forest, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, score int, class int"
 
@@ -46,3 +49,27 @@ def test_ties_go_to_the_smaller_key(rows):
     axes = np.eye(40).tolist()
     got = search(rows, [(0, [1.0] * 40), *((40 - i, axis) for i, axis in enumerate(axes))])
     assert [(r["rank"], r.vec_id) for r in got if r.query_id == 0] == [(i, i) for i in range(1, 6)]
+
+
+@pytest.mark.parametrize(("spread", "most"), [(0.3, 0.05), (None, 0.7)])
+def test_larger_tables_compare_a_smaller_share(spread, most):
+    """Vectors in 100 clusters, and vectors without any."""
+    random = np.random.default_rng(2)
+    vectors = random.standard_normal((40_000, 32))
+    if spread:
+        vectors = random.standard_normal((100, 32))[random.integers(0, 100, len(vectors))] + spread * vectors
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    shares = []
+    for table in (vectors[:5000], vectors):
+        forest = Forest(table[:10_000], 8, len(table) // LEAF_VECTORS, 7)
+        needed, leaves = forest.leaves_needed(table[:10_000], 5, 0.95, 7), forest.leaves_of(table)
+        hits, compared = 0, 0.0
+        for query in range(0, 5000, 50):
+            reached = np.isin(leaves, list(islice(forest.search(table[query]), needed))).any(axis=1)
+            cosine = table @ table[query]
+            cosine[query] = -2
+            hits += reached[np.argsort(-cosine)[:5]].sum()
+            compared += reached.mean() / 100
+        assert hits / 500 >= 0.9
+        shares.append(compared)
+    assert shares[1] < 0.85 * shares[0] and shares[1] < most
