@@ -12,7 +12,7 @@ import pytest
 from logweir.operators.settings import JobSettings
 from logweir.sources.tables import LOG_RECORDS_SCHEMA
 from logweir.streaming import jobs
-from logweir.streaming.rows import RowHandler, handle_rows
+from logweir.streaming.rows import RowHandler, handle_rows, start_row_handler
 from logweir.streaming.runner import process_batches, resolve_callable
 from logweir.streaming.source import log_stream
 
@@ -398,3 +398,48 @@ def test_publishing_lists_folders_only_after_a_start(spark, scratch, monkeypatch
     commits = {(r.commit_no, r.commit_batch_id, r.partition, r.next_offset) for r in run.position_history(spark).collect()}
     expected = {(c, slot, p, slot + 1 - (slot % 2 != p)) for c, slot in enumerate((2, 5, 8, 11)) for p in (0, 1)}
     assert commits == expected
+
+
+def line_writer(folder):
+    """A handler that writes what it sees to a file of its own."""
+
+    class Lines(RowHandler):
+        def open(self, batch_id, topic, partition):
+            self.file = open(os.path.join(folder, f"{batch_id}-{topic}-{partition}"), "w")
+            yield ("dropped",)
+
+        def process(self, row):
+            if row["offset"] == 99:
+                raise ValueError("a row that the handler refuses")
+            self.file.write(f"{row['offset']} ")
+
+        def close(self, error):
+            self.file.write("failed" if error else "closed")
+            self.file.close()
+
+    return Lines
+
+
+def written(folder):
+    found = {}
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name)) as lines:
+            found[name] = lines.read()
+    return found
+
+
+def test_live_rows_reach_handlers_where_they_are_read(spark, scratch, capsys):
+    log, out, checkpoint = (os.path.join(scratch, name) for name in ("log", "out", "checkpoint"))
+    os.makedirs(out)
+    write_archive(spark, log, {1: [("t", 0, 0, "a"), ("t", 1, 7, "b"), ("t", 0, 1, "c")], 2: [("t", 0, 2, "d")]})
+    stream = log_stream(spark, log, ["t"], max_files_per_trigger=1)
+    query = start_row_handler(stream, line_writer(out), checkpoint)
+    query.awaitTermination()
+    query.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert written(out) == {"0-t-0": "0 1 closed", "0-t-1": "7 closed", "1-t-0": "2 closed"}
+
+    write_archive(spark, log, {3: [("t", 1, 8, "e"), ("t", 0, 99, "f")]}, first=2)
+    with pytest.raises(Exception, match="refuses"):
+        start_row_handler(stream, line_writer(out), checkpoint).awaitTermination()
+    assert {n: t for n, t in written(out).items() if n.startswith("2-")} == {"2-t-1": "8 failed", "2-t-0": "failed"}
