@@ -15,11 +15,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from logweir.functions.slots import hour_no
 from logweir.operators import offsets as off
-from logweir.operators.joins import bounded_broadcast, estimated_bytes
+from logweir.operators.joins import bounded_broadcast
 from logweir.sinks import storage
 from logweir.sources.tables import LOG_RECORDS_SCHEMA
 
-FILE_BYTES = 512 << 20
+# Rows that one task sorts and writes to a file, in memory, and what a row takes there besides key and payload.
+FILE_BYTES, ROW_BYTES = 512 << 20, 100
 HOUR_KEY = ["topic", "hour_no"]
 INDEX_SCHEMA = (
     "file string, topic string, hour_no bigint, partition int, first_offset bigint, last_offset bigint, "
@@ -63,11 +64,12 @@ class CompactArchive:
         a log only grows, or loses rows to retention. Rows stay as they are, repeated
         deliveries included. They are sorted by partition and offset, so that a file
         covers few offsets, and a partition that holds most rows is still written by
-        many tasks.
+        many tasks. A task gets about ``file_bytes`` of them, measured before
+        compression, since that is what it has to sort.
         """
         spark = log.sparkSession
         version = self._version(spark)
-        index, total_bytes = self.index(spark), estimated_bytes(log)
+        index = self.index(spark)
         log = log.withColumn("hour_no", hour_no(F.col("batch_id")))
         archived = index.groupBy(*HOUR_KEY).agg(F.sum("n_rows").alias("n_archived"))
         hours = log.groupBy(*HOUR_KEY).agg(F.count(F.lit(1)).alias("n_rows")).join(archived, HOUR_KEY, "full")
@@ -76,8 +78,9 @@ class CompactArchive:
         if not any(r["changed"] for r in states):
             return
         to_write = log.join(F.broadcast(changed), HOUR_KEY, "left_semi")  # a row per topic and hour
-        share = sum(r["n_rows"] or 0 for r in states if r["changed"]) / max(1, sum(r["n_rows"] or 0 for r in states))
-        n_files = max(1, round(total_bytes * share / file_bytes))
+        lengths = [F.coalesce(F.octet_length(c), F.lit(0)).cast("bigint") for c in ("key", "value")]
+        n_bytes = to_write.agg(F.sum(lengths[0] + lengths[1] + ROW_BYTES)).first()[0] or 0
+        n_files = max(1, -(-n_bytes // file_bytes))
         order = [*HOUR_KEY, "partition", "offset"]
         files = os.path.join(self.files_path, f"version={version + 1}")
         written = to_write.repartitionByRange(n_files, *order).sortWithinPartitions(*order)

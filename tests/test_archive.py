@@ -77,6 +77,21 @@ def test_streams_form_the_same_slots(spark, sf0001, scratch):
     same_rows(spark.read.parquet(seen).groupBy("batch_id").count(), slots)
 
 
+def test_payloads_that_compress_well_are_written_by_many_tasks(spark, scratch):
+    payload = F.repeat(F.lit("made up "), 1000).cast("binary")
+    log = spark.range(2000).select(
+        F.lit(None).cast("binary").alias("key"), payload.alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), F.lit(None).cast("timestamp").alias("timestamp"), F.lit(0).alias("timestamp_type"),
+        F.lit(0).cast("bigint").alias("batch_id"),
+    )
+    log.write.parquet(os.path.join(scratch, "log"))
+    archive = CompactArchive(os.path.join(scratch, "compact"))
+    archive.update(spark.read.schema(tables.LOG_RECORDS_SCHEMA).parquet(os.path.join(scratch, "log")), file_bytes=2 << 20)
+    files = archive.index(spark).collect()
+    assert len(files) >= 6 and max(f.n_bytes for f in files) < 4 << 20
+    assert sum(f.n_rows for f in files) == 2000
+
+
 def test_no_rows(spark, scratch):
     archive = CompactArchive(scratch)
     archive.update(spark.createDataFrame([], tables.LOG_RECORDS_SCHEMA))
