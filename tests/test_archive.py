@@ -5,8 +5,9 @@ import os
 from comparison import normalized_rows
 from pyspark.sql import functions as F
 
-from logweir.plans import positions, retention
+from logweir.plans import positions, retention, streams
 from logweir.sinks.archive import CompactArchive
+from logweir.sinks.tables import dealt_by_folder
 from logweir.sources import tables
 from logweir.streaming.source import log_stream
 
@@ -92,6 +93,21 @@ def test_payloads_that_compress_well_are_written_by_many_tasks(spark, scratch):
     assert sum(f.n_rows for f in files) == 2000
 
 
+def test_a_folder_is_one_file_unless_it_is_large(spark, sf0001, scratch):
+    few = tables.log_records(spark, sf0001).where("batch_id < 200")
+    log = few.unionByName(few.withColumn("partition", F.col("partition") + 1000))
+    log.write.parquet(os.path.join(scratch, "log_records.parquet"))
+    archived = streams.archive_log_by_batch(spark, scratch, os.path.join(scratch, "archive"))
+    same_rows(archived, log)
+    assert len(archived.inputFiles()) == log.select("topic", "batch_id").distinct().count()
+
+    one_slot = spark.range(1000).select(F.lit(1).alias("batch_id"), F.col("id").alias("offset"))
+    rows = one_slot.unionByName(spark.createDataFrame([(2, 7)], "batch_id int, offset long"))
+    dealt = dealt_by_folder(rows, ["batch_id"], file_rows=250).withColumn("task", F.spark_partition_id())
+    tasks = {(r.batch_id, r.task) for r in dealt.distinct().collect()}
+    assert dealt.count() == 1001 and len([t for t in tasks if t[0] == 1]) > 1 and len([t for t in tasks if t[0] == 2]) == 1
+
+
 def test_no_rows(spark, scratch):
     archive = CompactArchive(scratch)
     archive.update(spark.createDataFrame([], tables.LOG_RECORDS_SCHEMA))
