@@ -4,12 +4,14 @@ The records below are made up for the tests.
 """
 
 import datetime as dt
+import glob
 import importlib
 import os
 import time
 
 import pytest
 from logweir.operators.settings import JobSettings
+from logweir.sinks.text import TextFolders
 from logweir.sources.tables import LOG_RECORDS_SCHEMA
 from logweir.streaming import jobs
 from logweir.streaming.rows import RowHandler, handle_rows, start_row_handler
@@ -215,6 +217,15 @@ def test_echo_markers_pair_up(spark):
     assert sorted(r.line for r in out if r.kind == "line")[0] == "process: line 0\nnext"
 
 
+def test_a_slot_of_text_is_one_file(spark, scratch):
+    data = [(f"line {i}", i % 5, i) for i in range(200)]
+    lines = spark.createDataFrame(data, "line string, batch_id long, offset long").repartition(8)
+    folders = TextFolders(os.path.join(scratch, "text"))
+    folders.write(lines, "w")
+    assert len(glob.glob(os.path.join(scratch, "text", "batch_id=*", "write_id=w", "*.txt"))) == 5
+    assert sorted(r.line for r in folders.read(spark).collect()) == sorted(d[0] for d in data)
+
+
 def test_view_snapshots_do_not_change_the_view(spark, scratch):
     slots = {s: [("t", 0, s * 3 + i, f"m{(s + i) % 4}") for i in range(3)] for s in range(6)}
     write_archive(spark, os.path.join(scratch, "log"), slots)
