@@ -124,6 +124,16 @@ def usable_vectors(vectors: DataFrame, key: str, column: str) -> DataFrame:
     )
 
 
+def nearest_classes(scored: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best of the vectors that each was compared with, once each; ties go to the smaller ``least``.
+
+    Keys are joined to these only, so that join grows with the queries, not with what they are compared with.
+    """
+    best = Window.partitionBy("asked").orderBy(F.desc("score"), "least")
+    once = scored.groupBy("asked", "class", "least").agg(F.max("score").alias("score"))
+    return once.withColumn("n", F.row_number().over(best)).where(F.col("n") <= n).drop("n")
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     is_query: Column,
@@ -204,8 +214,9 @@ def nearest_neighbours(
                     cosine[at : at + PAIRS] = np.einsum("ij,ij->i", a, b) / np.sqrt(np.einsum("ij,ij->i", a, a) * np.einsum("ij,ij->i", b, b))
                 order = np.lexsort((least[other], -cosine, query))  # ties go to the smaller key here as well
                 order = order[np.arange(len(query)) - np.searchsorted(query, query) < k + 2]
-                found.append(pd.DataFrame({"asked": part["class"].to_numpy()[query[order]], "class": ids[other[order]], "score": cosine[order]}))
-        return pd.concat(found) if found else pd.DataFrame({"asked": [], "class": [], "score": []})
+                asking, other = part["class"].to_numpy()[query[order]], other[order]
+                found.append(pd.DataFrame({"asked": asking, "class": ids[other], "least": least[other], "score": cosine[order]}))
+        return pd.concat(found) if found else pd.DataFrame({"asked": [], "class": [], "least": [], "score": []})
 
     names, schema = ["leaf", "part", "class", "data"], "leaf bigint, part bigint, class bigint, data binary"
     of_queries = distinct.join(asked.select("class").distinct(), "class", "left_semi").select("class", "vector").mapInArrow(probes, schema)
@@ -213,12 +224,11 @@ def nearest_neighbours(
     scored = (
         of_queries.groupBy("leaf", "part")
         .cogroup(of_all.groupBy("leaf", "part"))
-        .applyInPandas(compare, "asked bigint, class bigint, score double")
-        .groupBy("asked", "class")
-        .agg(F.max("score").alias("score"))
+        .applyInPandas(compare, "asked bigint, class bigint, least bigint, score double")
+    )
+    scored = (
+        nearest_classes(scored, k + 1)
         .join(distinct.select("class", "keys"), "class")
-        .withColumn("n", F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), F.col("keys")[0])))
-        .where(F.col("n") <= k + 1)
         .select("asked", "score", F.explode("keys").alias(key))
     )
     by_query = Window.partitionBy("query_id").orderBy(F.desc("score"), key)

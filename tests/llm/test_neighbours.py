@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.llm.neighbours import LEAF_VECTORS, Forest, nearest_neighbours
+from logweir.llm.neighbours import LEAF_VECTORS, Forest, nearest_classes, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, score int, class int"
 
@@ -51,6 +51,12 @@ def test_ties_go_to_the_smaller_key(rows):
     assert [(r["rank"], r.vec_id) for r in got if r.query_id == 0] == [(i, i) for i in range(1, 6)]
 
 
+def test_only_the_nearest_get_their_keys(rows):
+    found = [(q, c, 100 - c, 1.0 if c < 8 else 0.5) for q in (1, 2) for c in range(40) for _ in range(3)]
+    best = nearest_classes(rows(found, "asked long, class long, least long, score double"), 6).collect()
+    assert sorted((r.asked, r["class"]) for r in best) == [(q, c) for q in (1, 2) for c in range(2, 8)]
+
+
 @pytest.mark.parametrize(("spread", "most"), [(0.3, 0.05), (None, 0.7)])
 def test_larger_tables_compare_a_smaller_share(spread, most):
     """Vectors in 100 clusters, and vectors without any."""
