@@ -226,6 +226,16 @@ def test_a_slot_of_text_is_one_file(spark, scratch):
     assert sorted(r.line for r in folders.read(spark).collect()) == sorted(d[0] for d in data)
 
 
+def test_rows_beside_text_take_one_folder_for_each_write(spark, scratch):
+    data = [(f"line {i}\nnext", i % 5, i) for i in range(20)]
+    lines = spark.createDataFrame(data, "line string, batch_id long, offset long")
+    folders = TextFolders(os.path.join(scratch, "text"))
+    for write_id in ("v", "w", "w"):  # the last one again, as after a failure
+        folders.write(lines, write_id)
+    assert sorted(map(os.path.basename, glob.glob(os.path.join(scratch, "text_rows", "*=*")))) == ["write_id=v", "write_id=w"]
+    assert sorted(r.line for r in folders.read(spark).collect()) == sorted(2 * [d[0] for d in data])
+
+
 def test_view_snapshots_do_not_change_the_view(spark, scratch):
     slots = {s: [("t", 0, s * 3 + i, f"m{(s + i) % 4}") for i in range(3)] for s in range(6)}
     write_archive(spark, os.path.join(scratch, "log"), slots)
