@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -22,10 +23,12 @@ SAMPLE_VECTORS, LEAF_SAMPLE = 40_000, 4
 LEAF_VECTORS = 100
 # Sampled vectors whose neighbours tell how many leaves a query needs.
 TRIALS = 256
-# Vectors of a leaf that one task compares with queries.
-CHUNK_VECTORS = 4096
-# Pairs of vectors that are compared at once in full precision, and how far apart rounding may put equal cosines.
-PAIRS, ROUNDING = 1 << 16, 1e-12
+# Parts that each tree is cut into at least, and bytes of vectors that one part holds at most: that many in
+# the tree, and that many of queries.
+TREE_PARTS, PART_BYTES = 4, 32 << 20
+# Pairs of vectors that are compared at once, in a product and in full precision, and how far apart rounding may
+# put equal cosines.
+PRODUCTS, PAIRS, ROUNDING = 1 << 20, 1 << 16, 1e-12
 
 
 class Forest:
@@ -124,6 +127,62 @@ def usable_vectors(vectors: DataFrame, key: str, column: str) -> DataFrame:
     )
 
 
+def leaves_together(leaves: int, vectors: int, part_vectors: int) -> int:
+    """How many neighbouring leaves of a tree make one part: as many as fit, both numbers being powers of 2.
+
+    A query gets its nearest from each part, so few parts keep the results from growing faster than the table.
+    """
+    together = max(1, leaves // TREE_PARTS)
+    while together > 1 and vectors * together > part_vectors * leaves:
+        together //= 2
+    return together
+
+
+def _cosines(a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray) -> np.ndarray:
+    """The cosine of each pair of rows in full precision."""
+    cosine = np.empty(len(of_a))
+    for at in range(0, len(of_a), PAIRS):
+        x, y = a[of_a[at : at + PAIRS]], b[of_b[at : at + PAIRS]]
+        cosine[at : at + PAIRS] = np.einsum("ij,ij->i", x, y) / np.sqrt(np.einsum("ij,ij->i", x, x) * np.einsum("ij,ij->i", y, y))
+    return cosine
+
+
+def nearest_in_part(queries: pd.DataFrame, others: pd.DataFrame, n: int) -> pd.DataFrame:
+    """The ``n`` nearest ``others`` of each query, of those in its ``leaves``; ties go to the smaller ``least``."""
+    if not len(queries) or not len(others):
+        return pd.DataFrame({"asked": [], "class": [], "least": [], "score": []})
+    others = others.sort_values("leaf")
+    mine, theirs = _matrix(queries["data"]), _matrix(others["data"])
+    asking, directions = _unit(mine), _unit(theirs)
+    ids, least = others["class"].to_numpy(), others["least"].to_numpy()
+    visited = np.concatenate(queries["leaves"].to_numpy())
+    visitors = np.repeat(np.arange(len(queries)), queries["leaves"].str.len())[np.argsort(visited, kind="stable")]
+    visited.sort()
+    score, found = np.full((len(queries), n), -np.inf), np.zeros((len(queries), n), np.int64)  # the best first
+    for leaf in np.unique(visited):
+        begin, end = np.searchsorted(others["leaf"], [leaf, leaf + 1])
+        first, last = np.searchsorted(visited, [leaf, leaf + 1])
+        step = max(1, PRODUCTS // max(1, end - begin))
+        for at in range(first, last if begin < end else first, step):
+            rows = visitors[at : min(at + step, last)]
+            near = asking[rows] @ directions[begin:end].T
+            reached = score[rows, -1]
+            if end - begin > n:
+                reached = np.maximum(reached, np.partition(near, -n, axis=1)[:, -n])
+            query, other = np.nonzero(near >= reached[:, None] - ROUNDING)
+            changed, query = np.unique(rows[query], return_inverse=True)
+            cosine = _cosines(mine, theirs, changed[query], other + begin)
+            query = np.concatenate([np.repeat(np.arange(len(changed)), n), query])
+            other = np.concatenate([found[changed].ravel(), other + begin])
+            cosine = np.concatenate([score[changed].ravel(), cosine])
+            order = np.lexsort((least[other], -cosine, query))
+            order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < n]
+            score[changed], found[changed] = cosine[order].reshape(-1, n), other[order].reshape(-1, n)
+    query, rank = np.nonzero(score > -np.inf)
+    other = found[query, rank]
+    return pd.DataFrame({"asked": queries["class"].to_numpy()[query], "class": ids[other], "least": least[other], "score": score[query, rank]})
+
+
 def nearest_classes(scored: DataFrame, n: int) -> DataFrame:
     """The ``n`` best of the vectors that each was compared with, once each; ties go to the smaller ``least``.
 
@@ -159,7 +218,9 @@ def nearest_neighbours(
     clustered vectors take few leaves, and random ones, where no direction helps the
     search, take many; their share of all leaves falls as the table grows.
     Equal vectors are one until the end, where the ``k`` + 1 smallest keys of each are
-    enough, so that copies can't fill a leaf; a large leaf is compared in parts.
+    enough, so that copies can't fill a leaf. Neighbouring leaves are searched together,
+    as many as one task can hold, and give a query its nearest in all of them; a leaf
+    too large for a task is split.
     """
     ship_package(vectors.sparkSession)
     usable = usable_vectors(vectors, key, column)
@@ -176,8 +237,10 @@ def nearest_neighbours(
     points = _unit(np.array(sample.tolist())) if len(sample) else np.zeros((0, 1))
     forest = Forest(points, trees, min(n_distinct // LEAF_VECTORS, len(points) // LEAF_SAMPLE), seed)
     search_leaves = forest.leaves_needed(points, k, recall, seed)
-    per_leaf = n_distinct / forest.width
-    chunks = max(1, round(2 * per_leaf / CHUNK_VECTORS))
+    part_vectors = max(1, PART_BYTES // (8 * points.shape[1]))
+    together = leaves_together(forest.width, n_distinct, part_vectors)
+    chunks = math.ceil(n_distinct / forest.width / part_vectors) or 1
+    blocks = math.ceil(asked.select("class").distinct().count() / part_vectors) or 1
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,45 +248,31 @@ def nearest_neighbours(
                 rows, ids, least = _rows(batch.column(1)), batch.column(0).to_numpy(), batch.column(2)
                 leaves = forest.leaves_of(_unit(rows))
                 data = [row.tobytes() for row in rows]
-                for tree in range(leaves.shape[1]):
-                    yield pa.RecordBatch.from_arrays([pa.array(leaves[:, tree]), pa.array(ids % chunks), pa.array(ids), pa.array(data), least], [*names, "least"])
+                for leaf in leaves.T:
+                    part = pa.array(leaf // together * chunks + ids % chunks)
+                    for block in range(blocks):
+                        columns = [part, pa.array([block] * len(ids)), pa.array(ids), pa.array(data), pa.array(leaf), least]
+                        yield pa.RecordBatch.from_arrays(columns, [*names, "leaf", "least"])
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for n, row in zip(batch.column(0).to_pylist(), _rows(batch.column(1)) if batch.num_rows else (), strict=True):
-                found = list(islice(forest.search(row / np.linalg.norm(row)), search_leaves))
-                leaves, parts = np.repeat(found, chunks), np.tile(np.arange(chunks), len(found))
-                columns = [pa.array(leaves), pa.array(parts), pa.array([n] * len(leaves)), pa.array([row.tobytes()] * len(leaves))]
-                yield pa.RecordBatch.from_arrays(columns, names)
+                found = np.sort(list(islice(forest.search(row / np.linalg.norm(row)), search_leaves)))
+                parts, begin = np.unique(found // together, return_index=True)
+                leaves = pa.ListArray.from_arrays(pa.array([*begin, len(found)], pa.int32()), pa.array(found))
+                same = [pa.array([value] * len(parts)) for value in (n % blocks, n, row.tobytes())]
+                for chunk in range(chunks):
+                    yield pa.RecordBatch.from_arrays([pa.array(parts * chunks + chunk), *same, leaves], [*names, "leaves"])
 
     def compare(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(queries) and len(others):
-            theirs, ids, least = _matrix(others["data"]), others["class"].to_numpy(), others["least"].to_numpy()
-            directions = _unit(theirs)
-            for begin in range(0, len(queries), 256):
-                part = queries.iloc[begin : begin + 256]
-                mine = _matrix(part["data"])
-                near = _unit(mine) @ directions.T
-                beyond = max(0, near.shape[1] - k - 2)
-                reached = np.partition(near, beyond, axis=1)[:, beyond, None] - ROUNDING
-                query, other = np.nonzero(near >= reached)
-                cosine = np.empty(len(query))
-                for at in range(0, len(query), PAIRS):
-                    a, b = mine[query[at : at + PAIRS]], theirs[other[at : at + PAIRS]]
-                    cosine[at : at + PAIRS] = np.einsum("ij,ij->i", a, b) / np.sqrt(np.einsum("ij,ij->i", a, a) * np.einsum("ij,ij->i", b, b))
-                order = np.lexsort((least[other], -cosine, query))  # ties go to the smaller key here as well
-                order = order[np.arange(len(query)) - np.searchsorted(query, query) < k + 2]
-                asking, other = part["class"].to_numpy()[query[order]], other[order]
-                found.append(pd.DataFrame({"asked": asking, "class": ids[other], "least": least[other], "score": cosine[order]}))
-        return pd.concat(found) if found else pd.DataFrame({"asked": [], "class": [], "least": [], "score": []})
-
-    names, schema = ["leaf", "part", "class", "data"], "leaf bigint, part bigint, class bigint, data binary"
-    of_queries = distinct.join(asked.select("class").distinct(), "class", "left_semi").select("class", "vector").mapInArrow(probes, schema)
-    of_all = distinct.select("class", "vector", F.col("keys")[0]).mapInArrow(members, f"{schema}, least bigint")
+        return nearest_in_part(queries, others, k + 2)
+
+    names, schema = ["part", "block", "class", "data"], "part bigint, block bigint, class bigint, data binary"
+    of_queries = distinct.join(asked.select("class").distinct(), "class", "left_semi").select("class", "vector").mapInArrow(probes, f"{schema}, leaves array<bigint>")
+    of_all = distinct.select("class", "vector", F.col("keys")[0]).mapInArrow(members, f"{schema}, leaf bigint, least bigint")
     scored = (
-        of_queries.groupBy("leaf", "part")
-        .cogroup(of_all.groupBy("leaf", "part"))
+        of_queries.groupBy("part", "block")
+        .cogroup(of_all.groupBy("part", "block"))
         .applyInPandas(compare, "asked bigint, class bigint, least bigint, score double")
     )
     scored = (

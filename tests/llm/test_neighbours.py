@@ -3,10 +3,12 @@
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.llm.neighbours import LEAF_VECTORS, Forest, nearest_classes, nearest_neighbours
+from logweir.llm import neighbours
+from logweir.llm.neighbours import LEAF_VECTORS, Forest, leaves_together, nearest_classes, nearest_in_part, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, score int, class int"
 
@@ -57,6 +59,36 @@ def test_only_the_nearest_get_their_keys(rows):
     assert sorted((r.asked, r["class"]) for r in best) == [(q, c) for q in (1, 2) for c in range(2, 8)]
 
 
+def test_a_query_gets_its_nearest_from_all_leaves_of_a_part_at_once(monkeypatch):
+    monkeypatch.setattr(neighbours, "PRODUCTS", 100)
+    random = np.random.default_rng(3)
+    vectors = random.integers(-2, 3, (400, 4)) + 0.5  # many equal cosines
+    others = pd.DataFrame({"class": range(400), "least": random.permutation(400), "leaf": random.integers(0, 16, 400)})
+    others["data"] = [v.tobytes() for v in vectors]
+    queries = others[::20].assign(leaves=[np.sort(random.permutation(16)[:9]) for _ in range(20)])
+    got = nearest_in_part(queries.drop(columns=["leaf", "least"]), others, 7)
+    assert len(got) == 7 * 20
+    for query in queries.itertuples():
+        there = others[others["leaf"].isin(query.leaves)]
+        mine, theirs = vectors[query.Index], vectors[there.index]
+        cosine = (theirs @ mine / np.sqrt((theirs**2).sum(axis=1) * (mine @ mine))).round(12)
+        nearest = there.iloc[np.lexsort((there["least"], -cosine))[:7]]
+        assert set(got[got["asked"] == query.Index]["class"]) == set(nearest["class"])
+
+
+def test_larger_tables_have_no_more_parts_until_those_are_full():
+    assert [leaves // leaves_together(leaves, 100 * leaves, 65_536) for leaves in (1, 64, 512, 2048, 8192)] == [1, 4, 4, 4, 16]
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 11, 1 << 14])
+def test_small_parts_find_the_same(rows, monkeypatch, part_bytes):
+    vectors = np.random.default_rng(4).standard_normal((3000, 8))
+    data = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    whole = search(rows, data)
+    monkeypatch.setattr(neighbours, "PART_BYTES", part_bytes)
+    assert sorted(search(rows, data)) == sorted(whole)
+
+
 @pytest.mark.parametrize(("spread", "most"), [(0.3, 0.05), (None, 0.7)])
 def test_larger_tables_compare_a_smaller_share(spread, most):
     """Vectors in 100 clusters, and vectors without any."""
