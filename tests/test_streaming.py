@@ -7,10 +7,13 @@ import datetime as dt
 import glob
 import importlib
 import os
+import threading
 import time
+from dataclasses import replace
 
 import pytest
 from logweir.operators.settings import JobSettings
+from logweir.plans import jobs as configured
 from logweir.sinks.text import TextFolders
 from logweir.sources.tables import LOG_RECORDS_SCHEMA
 from logweir.streaming import jobs
@@ -404,6 +407,35 @@ def test_a_processor_can_be_named(spark, scratch):
     assert [r.line for r in run.output(spark).collect()] == ["process: m"]
 
 
+def test_a_micro_batch_is_kept_once(spark, scratch):
+    log, kept = os.path.join(scratch, "log"), []
+    write_archive(spark, log, {0: [("t", 0, 0, "m"), ("t", 0, 1, "n")]})
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def processor(good, ctx):
+        kept.append((good.count(), spark.sparkContext._jsc.getPersistentRDDs().size() - before))
+
+    run = jobs.run_job(spark, count_job(), log, from_start(spark), os.path.join(scratch, "run"), processor=processor)
+    assert kept == [(2, 1)]
+    assert [(r.from_offset, r.until_offset) for r in run.ranges(spark).collect()] == [(0, 2)]
+
+
+def test_configured_applications_run_side_by_side(spark, scratch, monkeypatch):
+    log = os.path.join(scratch, "log")
+    write_archive(spark, log, {0: [("t", 0, 0, "m"), ("t", 0, 1, b"")]})
+    together = threading.Barrier(2, timeout=60)
+
+    def run_app(spark, data_dir, job, positions=None):
+        together.wait()
+        return jobs.run_job(spark, job, log, None, os.path.join(scratch, job.app_name))
+
+    apps = [replace(count_job(mode="receiver"), app_name=name) for name in ("a", "b")]
+    monkeypatch.setattr(configured, "configured_jobs", lambda *_: [*apps, replace(apps[0], app_name="c", charset="none")])
+    monkeypatch.setattr(configured, "run_app", run_app)
+    got = [(r.app_name, r.status, r.rows_quarantined, r.output_rows) for r in configured.run_configured_jobs(spark, "").collect()]
+    assert got == [("a", "finished", 1, 1), ("b", "finished", 1, 1), ("c", "rejected", None, None)]
+
+
 def test_publishing_lists_folders_only_after_a_start(spark, scratch, monkeypatch):
     from logweir.sinks import storage
 
