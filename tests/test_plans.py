@@ -6,6 +6,7 @@ from logweir.operators import counting, decoding, log_health, offsets
 from logweir.plans import decoding as plans
 from logweir.plans import monitoring
 from logweir.sources import tables
+from logweir.streaming import jobs
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -30,6 +31,12 @@ def test_counting_is_one_shuffle_and_no_python(spark):
     assert not any(node in cells for node in PYTHON_NODES)
 
 
+def test_echoed_lines_alone_need_no_search_for_partitions(spark):
+    echoed = jobs.echo_lines(messages(spark))
+    assert "Exchange" not in plan_of(echoed.where("kind = 'line'"))
+    assert plan_of(echoed.where("kind <> 'line'")).count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("build", [
     lambda spark, d: offsets.latest_offsets(tables.log_records(spark, d)),
     lambda spark, d: offsets.batch_offset_ranges(tables.log_records(spark, d)),
