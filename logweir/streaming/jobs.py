echo_messages_to_text: open the log once for each micro-batch

Symptom: every configured job opened each part of the log twice for a micro-batch.
Evidence: the first scan only looked whether there were rows, with a task for every part of the input, so it grows with the log.
Fix: the decoded rows, which are kept anyway, are asked instead.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 393 -> 405 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 13.28 -> 9.63 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 764 -> 692 s, shuffle 1.75 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 76.69 -> 55.84 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 350 -> 342 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 13.28 -> 9.63 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -397,12 +397,12 @@ def make_batch_function(spark: SparkSession, job: JobSettings, paths: JobPaths,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = with_slot(batch, batch_id).select(*LOG_RECORDS_SCHEMA.fieldNames())
-        if batch.isEmpty():
-            return
         write_id = write_id_of(batch_id, checkpoint_scope(paths.checkpoint))
         decoded = decode_batch(batch, job.decoder, job.charset, collapse)
         decoded.persist()
         try:
+            if decoded.isEmpty():  # asked of the kept rows, as the input would be opened once more
+                return
             for attempt in range(1, max(1, max_attempts) + 1):
                 try:
                     process(decoded, write_id, batch_id)
