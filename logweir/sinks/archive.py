compact_archive: give writing tasks as many bytes, not as many rows

Symptom: tasks that sort and write the archive spilled to disk.
Fix: the bytes of short runs of offsets are added up in the archive's order, and a new task begins every 256 MB, as rows take in memory. This replaces the scan that looked for ranges of equally many rows.
Effect: at 1 GB of input CPU 291 -> 338 s, shuffle 1.13 -> 1.12 GB, spill 0.35 -> 0.00 GB, read 2.17 -> 2.10 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 1174 -> 436 MB; at 6 GB of input CPU 956 -> 925 s, shuffle 6.66 -> 6.74 GB, spill 1.67 -> 0.00 GB, read 13.02 -> 12.58 GB, longest task 39 -> 7 s, peak JVM execution memory of a task 889 -> 471 MB; with hot keys, at 1 GB of input CPU 307 -> 356 s, shuffle 1.13 -> 1.12 GB, spill 0.35 -> 0.00 GB, read 2.17 -> 2.10 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 1174 -> 436 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -20,14 +20,40 @@ from logweir.sinks import storage
 from logweir.sources.tables import LOG_RECORDS_SCHEMA
 
 # Rows that one task sorts and writes to a file, in memory, and what a row takes there besides key and payload.
-FILE_BYTES, ROW_BYTES = 512 << 20, 100
+FILE_BYTES, ROW_BYTES = 256 << 20, 160
 HOUR_KEY = ["topic", "hour_no"]
+RUN_KEY = [*HOUR_KEY, "partition", "run"]
 INDEX_SCHEMA = (
     "file string, topic string, hour_no bigint, partition int, first_offset bigint, last_offset bigint, "
     "n_rows bigint, n_bytes bigint"
 )
 
 
+def runs_and_tasks(log: DataFrame, changed: DataFrame, file_bytes: int) -> tuple[DataFrame, DataFrame, int]:
+    """The ``changed`` hours of ``log`` cut into short runs of offsets, the task of each run, and the number of tasks.
+
+    Topics differ in the size of their rows, so ranges of equally many rows would give some
+    tasks far more to hold than others. Here the bytes of runs are added up in the order of
+    topic, hour, partition and offset, and a new task begins every ``file_bytes``. A run holds
+    about a quarter of that at most, so that the last one of a task adds little.
+    """
+    lengths = [F.coalesce(F.octet_length(c), F.lit(0)).cast("bigint") for c in ("key", "value")]
+    sizes = F.sum(lengths[0] + lengths[1] + ROW_BYTES).alias("n_bytes"), F.count(F.lit(1)).alias("n_rows")
+    hours, before = [], 0
+    to_write = log.join(F.broadcast(changed), HOUR_KEY, "left_semi")  # a row per topic and hour
+    for r in to_write.groupBy(*HOUR_KEY).agg(*sizes).orderBy(*HOUR_KEY).collect():
+        hours.append((r["topic"], r["hour_no"], before, max(1, file_bytes * r["n_rows"] // (4 * r["n_bytes"]))))
+        before += r["n_bytes"]
+    starts = log.sparkSession.createDataFrame(hours, "topic string, hour_no bigint, before bigint, run_offsets bigint")
+    rows = log.join(F.broadcast(starts), HOUR_KEY).withColumn("run", F.floor(F.col("offset") / F.col("run_offsets")))
+
+    earlier = Window.partitionBy(*HOUR_KEY).orderBy("partition", "run").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.col("before") + F.coalesce(F.sum("n_bytes").over(earlier), F.lit(0))
+    runs = rows.groupBy(*RUN_KEY, "before").agg(*sizes)
+    tasks = runs.select(*RUN_KEY, F.floor(place / file_bytes).cast("int").alias("task"))
+    return rows.select(*log.columns, "run"), tasks, max(1, -(-before // file_bytes))
+
+
 class CompactArchive:
     """``files/version=N/topic=.../hour_no=.../`` and ``index/version=N/`` under ``path``."""
 
@@ -77,14 +103,16 @@ class CompactArchive:
         changed = spark.createDataFrame([r[:2] for r in states if r["changed"]], "topic string, hour_no bigint")
         if not any(r["changed"] for r in states):
             return
-        to_write = log.join(F.broadcast(changed), HOUR_KEY, "left_semi")  # a row per topic and hour
-        lengths = [F.coalesce(F.octet_length(c), F.lit(0)).cast("bigint") for c in ("key", "value")]
-        n_bytes = to_write.agg(F.sum(lengths[0] + lengths[1] + ROW_BYTES)).first()[0] or 0
-        n_files = max(1, -(-n_bytes // file_bytes))
+        rows, tasks, n_tasks = runs_and_tasks(log, changed, file_bytes)
         order = [*HOUR_KEY, "partition", "offset"]
         files = os.path.join(self.files_path, f"version={version + 1}")
-        written = to_write.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
-        written.write.mode("overwrite").partitionBy(*HOUR_KEY).parquet(files)
+        tasks.persist()  # it is counted before it is joined
+        try:
+            dealt = rows.join(bounded_broadcast(tasks), RUN_KEY, "left").repartitionById(n_tasks, "task")
+            written = dealt.drop("run", "task").sortWithinPartitions(*order)
+            written.write.mode("overwrite").partitionBy(*HOUR_KEY).parquet(files)
+        finally:
+            tasks.unpersist()
 
         size = F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")
         listed = self._read(spark, [files]).groupBy(F.col("_metadata.file_path").alias("file"), *HOUR_KEY, "partition").agg(

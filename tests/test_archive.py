@@ -93,6 +93,24 @@ def test_payloads_that_compress_well_are_written_by_many_tasks(spark, scratch):
     assert sum(f.n_rows for f in files) == 2000
 
 
+def test_tasks_get_as_many_bytes_whatever_the_size_of_rows(spark, scratch):
+    def topic(name, n, length):
+        return spark.range(n).select(
+            F.lit(None).cast("binary").alias("key"), F.repeat(F.lit("x"), length).cast("binary").alias("value"), F.lit(name).alias("topic"),
+            (F.col("id") % 2).cast("int").alias("partition"), F.col("id").alias("offset"), F.lit(None).cast("timestamp").alias("timestamp"),
+            F.lit(0).alias("timestamp_type"), F.lit(0).cast("bigint").alias("batch_id"),
+        )
+
+    nowhere = topic("small", 1, 5).withColumn("partition", F.lit(None).cast("int")).withColumn("offset", F.lit(None).cast("bigint"))
+    topic("large", 500, 8000).unionByName(topic("small", 20_000, 10)).unionByName(nowhere).write.parquet(os.path.join(scratch, "log"))
+    log = spark.read.schema(tables.LOG_RECORDS_SCHEMA).parquet(os.path.join(scratch, "log"))
+    archive = CompactArchive(os.path.join(scratch, "compact"))
+    archive.update(log, file_bytes=1 << 20)
+    files = archive.index(spark).groupBy("topic", "file").agg(F.sum("n_bytes").alias("n_bytes")).collect()
+    assert max(f.n_bytes for f in files) < 1.5 * (1 << 20) and len(files) <= 10
+    same_rows(archive.read(spark), log)
+
+
 def test_a_folder_is_one_file_unless_it_is_large(spark, sf0001, scratch):
     few = tables.log_records(spark, sf0001).where("batch_id < 200")
     log = few.unionByName(few.withColumn("partition", F.col("partition") + 1000))
